@@ -8,6 +8,8 @@ trimmed or re-cased; only the listed checks reject a row.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,28 +34,28 @@ def _first_reason(*checks: tuple[Column, str]) -> Column:
     return out
 
 
-def _split(landed: DataFrame, feed: Feed) -> DataFrame:
+def _split(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     line = strip_cr(F.col("raw_data"))
     return drop_blank(landed, feed).select(
         *[field(line, i + 1).alias(name) for i, name in enumerate(feed.fields)],
-        *LINEAGE,
+        *LINEAGE, *keep,
         F.col("raw_data").alias("record"),
     )
 
 
-def clean_customers(landed: DataFrame) -> DataFrame:
+def clean_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     feed = feeds.CUSTOMER_MASTER
-    rows = _split(landed, feed)
+    rows = _split(landed, feed, keep)
     return rows.select(
         *[parse.mdy_date(F.col("dob")).alias("dob") if c == "dob" else F.col(c) for c in feed.fields],
-        *LINEAGE, "record",
+        *LINEAGE, *keep, "record",
         _first_reason((is_blank_key(F.col("customer_id")), "blank_key")).alias("reject_reason"),
     )
 
 
-def clean_claims(landed: DataFrame) -> DataFrame:
+def clean_claims(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     feed = feeds.CLAIMS_HISTORY
-    rows = _split(landed, feed)
+    rows = _split(landed, feed, keep)
     amount = parse.whole_amount(F.col("claim_amount"))
     fraud = parse.flag(F.col("is_fraud"))
     reason = _first_reason(
@@ -66,21 +68,21 @@ def clean_claims(landed: DataFrame) -> DataFrame:
         parse.ymd_date(F.col("claim_date")).alias("claim_date"),
         amount.alias("claim_amount"),
         fraud.alias("is_fraud"),
-        "product_family", *LINEAGE, "record",
+        "product_family", *LINEAGE, *keep, "record",
         reason.alias("reject_reason"),
     ).select(
         "claim_id", "customer_id", "claim_date",
         F.when(F.col("reject_reason").isNull(), F.col("claim_amount")).alias("claim_amount"),
         F.when(F.col("reject_reason").isNull(), F.col("is_fraud")).alias("is_fraud"),
-        "product_family", *LINEAGE, "record", "reject_reason",
+        "product_family", *LINEAGE, *keep, "record", "reject_reason",
     )
 
 
-def clean_regions(landed: DataFrame) -> DataFrame:
+def clean_regions(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     feed = feeds.REGION_MAPPING
-    rows = _split(landed, feed)
+    rows = _split(landed, feed, keep)
     return rows.select(
-        *feed.fields, *LINEAGE, "record",
+        *feed.fields, *LINEAGE, *keep, "record",
         _first_reason((is_blank_key(F.col("region_code")), "blank_key")).alias("reject_reason"),
     )
 
@@ -92,9 +94,9 @@ def _optional_number(text: Column) -> tuple[Column, Column]:
     return value, unreadable
 
 
-def clean_product_rules(landed: DataFrame) -> DataFrame:
+def clean_product_rules(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     feed = feeds.PRODUCT_FAMILY_RULES
-    rows = _split(landed, feed)
+    rows = _split(landed, feed, keep)
     policies, bad_policies = _optional_number(F.col("max_active_policies"))
     threshold, bad_threshold = _optional_number(F.col("sum_assured_threshold"))
     reason = _first_reason(
@@ -107,20 +109,20 @@ def clean_product_rules(landed: DataFrame) -> DataFrame:
         parse.whole_number(F.col("min_age")).alias("min_age"),
         "require_kyc_level",
         threshold.alias("sum_assured_threshold"),
-        *LINEAGE, "record", reason.alias("reject_reason"),
+        *LINEAGE, *keep, "record", reason.alias("reject_reason"),
     )
 
 
-def _parse_documents(landed: DataFrame, feed: Feed) -> DataFrame:
+def _parse_documents(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     return drop_blank(landed, feed).select(
         fjson.document(F.col("json_payload")).alias("doc"),
-        *LINEAGE,
+        *LINEAGE, *keep,
         F.col("json_payload").alias("record"),
     )
 
 
-def clean_kyc(landed: DataFrame) -> DataFrame:
-    docs = _parse_documents(landed, feeds.KYC_RECORDS)
+def clean_kyc(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    docs = _parse_documents(landed, feeds.KYC_RECORDS, keep)
     doc = F.col("doc")
     customer = fjson.text_value(doc, "customer_id")
     reason = _first_reason((doc.isNull(), "malformed"), (is_blank_key(customer), "blank_key"))
@@ -130,12 +132,12 @@ def clean_kyc(landed: DataFrame) -> DataFrame:
         parse.ymd_date(fjson.text_value(doc, "kyc_completed_on")).alias("kyc_completed_on"),
         fjson.text_value(doc, "kyc_doc_type").alias("kyc_doc_type"),
         fjson.text_value(doc, "kyc_doc_masked").alias("kyc_doc_masked"),
-        *LINEAGE, "record", reason.alias("reject_reason"),
+        *LINEAGE, *keep, "record", reason.alias("reject_reason"),
     )
 
 
-def clean_watchlist(landed: DataFrame) -> DataFrame:
-    docs = _parse_documents(landed, feeds.WATCHLIST)
+def clean_watchlist(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    docs = _parse_documents(landed, feeds.WATCHLIST, keep)
     doc = F.col("doc")
     customer = fjson.text_value(doc, "customer_id")
     on_list, readable = fjson.flag_value(doc, "on_watchlist")
@@ -150,7 +152,7 @@ def clean_watchlist(landed: DataFrame) -> DataFrame:
         fjson.text_value(doc, "watch_reason").alias("watch_reason"),
         fjson.text_value(doc, "source").alias("source"),
         parse.instant(fjson.text_value(doc, "loaded_at")).alias("loaded_at"),
-        *LINEAGE, "record", reason.alias("reject_reason"),
+        *LINEAGE, *keep, "record", reason.alias("reject_reason"),
     )
 
 
@@ -164,9 +166,10 @@ CLEANERS = {
 }
 
 
-def clean(landed: DataFrame, feed: Feed) -> DataFrame:
-    """Typed rows of ``feed`` with ``record`` and ``reject_reason``."""
-    return CLEANERS[feed.name](landed)
+def clean(landed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed rows of ``feed`` with ``record`` and ``reject_reason``; ``keep``
+    names extra landed columns to carry through."""
+    return CLEANERS[feed.name](landed, keep)
 
 
 def public_columns(cleaned: DataFrame) -> DataFrame:

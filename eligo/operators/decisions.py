@@ -74,19 +74,25 @@ def enrich_claim_counts(customers: DataFrame, claims: DataFrame) -> DataFrame:
 
 
 def profile(customers: DataFrame, kyc: DataFrame, regions: DataFrame, watchlist: DataFrame,
-            claims: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """One decision profile per validated customer, gaps filled with defaults."""
+            claims: DataFrame, as_of: dt.date | str, context: bool = False) -> DataFrame:
+    """One decision profile per validated customer, gaps filled with defaults.
+
+    With ``context`` the profile also keeps ``dob``, ``city`` and
+    ``has_kyc_row`` for reports that explain decisions.
+    """
     base = customers.select("customer_id", "full_name", "dob", "city")
     joined = (
         base.join(city_risk(regions), "city", "left")
-        .join(kyc.select("customer_id", "kyc_level"), "customer_id", "left")
+        .join(kyc.select("customer_id", "kyc_level", F.lit(True).alias("_kyc_row")), "customer_id", "left")
         .join(watchlist.select("customer_id", "on_watchlist"), "customer_id", "left")
         .join(claims_per_customer(claims), "customer_id", "left")
     )
+    extra = [F.col("dob"), F.col("city"), F.col("_kyc_row").isNotNull().alias("has_kyc_row")] if context else []
     return joined.select(
         "customer_id",
         F.col("full_name").alias("customer_name"),
         months_age(F.col("dob"), as_of).alias("age"),
+        *extra,
         F.coalesce(F.col("kyc_level"), F.lit(DEFAULT_KYC)).alias("kyc_status"),
         F.coalesce(F.col("city_risk"), F.lit(DEFAULT_RISK)).alias("region_risk"),
         F.coalesce(F.col("on_watchlist"), F.lit(False)).alias("fraud_watchlist"),
@@ -94,7 +100,7 @@ def profile(customers: DataFrame, kyc: DataFrame, regions: DataFrame, watchlist:
     )
 
 
-def branch(p: DataFrame | None = None) -> Column:
+def branch() -> Column:
     """Number (1-6) of the first cascade rule that holds for a profile row."""
     return (
         F.when(F.col("fraud_watchlist"), 1)

@@ -243,3 +243,179 @@ FROM silver_customer_master c LEFT JOIN city_risk r ON c.city = r.city
 ELIGIBILITY_MATRIX = WITH_DECISIONS + """
 SELECT c.customer_id, f.product_family FROM silver_customer_master c, families f
 """
+
+CUSTOMER_DECISIONS = WITH_DECISIONS + f"""
+SELECT customer_id, {_STATUS} AS decision_status,
+       CAST(json_merge_patch('{{}}', json_object(
+         'age', age, 'customer_name', customer_name, 'fraud_watchlist', fraud_watchlist,
+         'kyc_status', kyc_status, 'past_claims_count', past_claims_count,
+         'region_risk', region_risk)) AS VARCHAR) AS decision_details
+FROM decided
+"""
+
+DECISION_PAYLOAD = f"SELECT customer_id, product_family, decision_details FROM ({ELIGIBILITY_DECISIONS})"
+
+ENRICH_KYC = WITH_DECISIONS + """
+SELECT c.customer_id, k.kyc_level FROM silver_customer_master c
+LEFT JOIN silver_kyc_records k ON c.customer_id = k.customer_id
+"""
+
+ENRICH_WATCHLIST = WITH_DECISIONS + """
+SELECT c.customer_id, w.on_watchlist FROM silver_customer_master c
+LEFT JOIN silver_watchlist w ON c.customer_id = w.customer_id
+"""
+
+ENRICH_CLAIM_COUNTS = WITH_DECISIONS + """
+SELECT c.customer_id, n.total_claims FROM silver_customer_master c
+LEFT JOIN claim_counts n ON c.customer_id = n.customer_id
+"""
+
+
+def _blank(col: str) -> str:
+    return rf"({col} IS NULL OR regexp_matches({col}, '^ *\r?$'))"
+
+
+DROP_BLANK_LINES = " UNION ALL ".join(
+    f"SELECT '{f.name}' AS feed, count(*) FILTER (WHERE NOT {_blank('raw_data')}) AS kept, "
+    f"count(*) FILTER (WHERE {_blank('raw_data')}) AS dropped FROM {f.table}"
+    for f in feeds.CSV_FEEDS)
+
+FEED_FILE_AUDIT = WITH_SILVER + "\n" + " UNION ALL ".join(f"""
+SELECT '{f.name}' AS feed, l.file_name, max(l.ingestion_timestamp) AS loaded_at, count(*) AS records,
+       count(*) FILTER (WHERE {_blank('l.' + f.payload)}) AS blank,
+       (SELECT count(*) FROM clean_{f.name} c WHERE c.file_name = l.file_name AND c.reject_reason IS NOT NULL) AS rejected,
+       count(*) - count(*) FILTER (WHERE {_blank('l.' + f.payload)})
+         - (SELECT count(*) FROM clean_{f.name} c WHERE c.file_name = l.file_name AND c.reject_reason IS NOT NULL) AS accepted,
+       (SELECT count(DISTINCT {f.key}) FROM clean_{f.name} c WHERE c.file_name = l.file_name AND c.reject_reason IS NULL) AS distinct_keys,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT {f.payload} FROM {f.table} x WHERE x.file_name = l.file_name)) AS repeated
+FROM {f.table} l GROUP BY l.file_name""" for f in feeds.FEEDS)
+
+REJECTS_REPORT = WITH_SILVER + "\n" + " UNION ALL ".join(f"""
+SELECT '{f.name}' AS feed, file_name, reject_reason AS reason, count(*) AS rejected, min(record) AS example
+FROM clean_{f.name} WHERE reject_reason IS NOT NULL GROUP BY file_name, reject_reason""" for f in feeds.FEEDS)
+
+
+def _versions(f) -> str:
+    values = ", ".join(c for c in f.fields if c != f.key)
+    return f"""
+SELECT '{f.name}' AS feed, {f.key} AS key_value, count(DISTINCT ({values})) AS versions, count(*) AS rows,
+       min(ingestion_timestamp) AS first_loaded, max(ingestion_timestamp) AS last_loaded
+FROM clean_{f.name} WHERE reject_reason IS NULL GROUP BY {f.key} HAVING count(DISTINCT ({values})) >= 2"""
+
+
+DUPLICATE_KEY_VERSIONS = WITH_SILVER + "\n" + " UNION ALL ".join(_versions(f) for f in feeds.FEEDS)
+
+
+def _late(f) -> str:
+    return f"""
+SELECT '{f.name}' AS feed, lf.file_name, lf.stamp, lf.loaded_at,
+       CAST(floor(date_diff('minute', lf.stamp, lf.loaded_at) / 60) AS BIGINT) AS delay_hours,
+       (SELECT count(DISTINCT a.{f.key}) FROM clean_{f.name} a
+        WHERE a.file_name = lf.file_name AND a.reject_reason IS NULL
+          AND EXISTS (SELECT 1 FROM clean_{f.name} b JOIN files_{f.name} fb ON b.file_name = fb.file_name
+                      WHERE b.reject_reason IS NULL AND b.{f.key} = a.{f.key}
+                        AND fb.stamp > lf.stamp AND fb.loaded_at < lf.loaded_at)) AS keys_regressed
+FROM files_{f.name} lf WHERE date_diff('minute', lf.stamp, lf.loaded_at) > 24 * 60"""
+
+
+LATE_FILE_REPORT = WITH_SILVER + "".join(f""",
+files_{f.name} AS (
+  SELECT file_name, max(ingestion_timestamp) AS loaded_at,
+         try_strptime(regexp_extract(file_name, '_([0-9]{{8}}_[0-9]{{4}})_', 1), '%Y%m%d_%H%M') AS stamp
+  FROM {f.table} GROUP BY file_name)""" for f in feeds.FEEDS) + "\n" + " UNION ALL ".join(
+    _late(f) for f in feeds.FEEDS)
+
+KYC_LEVEL_DISTRIBUTION = WITH_SILVER + """
+SELECT kyc_level, count(*) AS customers,
+       (upper(kyc_level) IN ('PARTIAL', 'PENDING', 'NONE') OR kyc_level IS NULL) AS refers
+FROM silver_kyc_records GROUP BY kyc_level
+"""
+
+ORPHAN_CLAIMS = WITH_SILVER + """
+SELECT product_family,
+       count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM silver_customer_master)) AS orphan_claims,
+       count(*) FILTER (WHERE customer_id = '' AND customer_id NOT IN (SELECT customer_id FROM silver_customer_master)) AS blank_customer,
+       count(*) AS all_claims
+FROM silver_claims_history GROUP BY product_family
+"""
+
+DECISION_SUMMARY = f"""
+SELECT product_family, decision_status, count(*) AS decisions,
+       count(*) / sum(count(*)) OVER (PARTITION BY product_family) AS share
+FROM ({ELIGIBILITY_DECISIONS}) GROUP BY product_family, decision_status
+"""
+
+DECISION_BRANCH_COUNTS = WITH_DECISIONS + f"""
+SELECT CAST(branch AS INTEGER) AS branch, {_STATUS} AS decision_status, count(*) AS customers,
+       count(*) FILTER (WHERE past_claims_count > 1000) AS hot
+FROM decided GROUP BY branch
+"""
+
+_CASCADE = ("CASE WHEN fraud_watchlist THEN 1 WHEN {a} IS NOT NULL AND {a} < 18 THEN 2 "
+            "WHEN upper(region_risk) = 'HIGH' THEN 3 "
+            "WHEN upper(kyc_status) IN ('PARTIAL', 'PENDING', 'NONE') THEN 4 "
+            "WHEN past_claims_count >= 2 THEN 5 ELSE 6 END")
+
+DECISION_CHANGES_BETWEEN_DATES = WITH_DECISIONS + f""",
+two AS (
+  SELECT p.*, {_AGE.format(d="DATE '2025-12-01'")} AS old_age
+  FROM profile p JOIN silver_customer_master USING (customer_id)),
+branches AS (
+  SELECT customer_id, old_age, age AS new_age, {_CASCADE.format(a='old_age')} AS old_branch,
+         {_CASCADE.format(a='age')} AS new_branch FROM two)
+SELECT customer_id,
+       CASE WHEN old_branch <= 2 THEN 'REJECT' WHEN old_branch <= 5 THEN 'REFER' ELSE 'APPROVE' END AS old_status,
+       CASE WHEN new_branch <= 2 THEN 'REJECT' WHEN new_branch <= 5 THEN 'REFER' ELSE 'APPROVE' END AS new_status,
+       CAST(old_branch AS INTEGER) AS old_branch, CAST(new_branch AS INTEGER) AS new_branch, old_age, new_age
+FROM branches WHERE old_branch <> new_branch
+"""
+
+UNMAPPED_CITY_CUSTOMERS = WITH_SILVER + """
+SELECT city, count(*) AS customers,
+       EXISTS (SELECT 1 FROM silver_region_mapping r WHERE upper(trim(r.city)) = upper(trim(c.city))) AS near_match
+FROM silver_customer_master c
+WHERE NOT EXISTS (SELECT 1 FROM silver_region_mapping r WHERE r.city = c.city)
+GROUP BY city
+"""
+
+CLAIMS_SUMMARY_BY_FAMILY = WITH_SILVER + """
+SELECT product_family, CAST(date_trunc('month', claim_date) AS DATE) AS claim_month, count(*) AS claims,
+       CAST(sum(claim_amount) AS DECIMAL(38,0)) AS total_amount,
+       count(*) FILTER (WHERE is_fraud) AS fraud_claims, count(DISTINCT customer_id) AS customers
+FROM silver_claims_history GROUP BY ALL
+"""
+
+WATCHLIST_HITS_BY_SOURCE = WITH_SILVER + """
+SELECT source, watch_reason, count(*) AS flagged,
+       count(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM silver_customer_master)) AS known
+FROM silver_watchlist WHERE on_watchlist GROUP BY source, watch_reason
+"""
+
+REGION_RISK_CONFLICTS = WITH_DECISIONS + """
+SELECT m.city, count(*) AS regions, count(DISTINCT m.risk_flag) AS risks, any_value(r.city_risk) AS chosen
+FROM silver_region_mapping m JOIN city_risk r ON m.city = r.city
+GROUP BY m.city HAVING count(DISTINCT m.risk_flag) > 1
+"""
+
+TOP_CLAIMANTS = WITH_DECISIONS + """
+SELECT CAST(row_number() OVER (ORDER BY total_claims DESC, customer_id) AS INTEGER) AS rank, customer_id, total_claims,
+       customer_id IN (SELECT customer_id FROM silver_customer_master) AS known
+FROM claim_counts WHERE customer_id <> ''
+ORDER BY total_claims DESC, customer_id LIMIT 10
+"""
+
+CUSTOMERS_MISSING_KYC = WITH_DECISIONS + """
+SELECT d.customer_id, d.kyc_status,
+       d.customer_id IN (SELECT customer_id FROM silver_kyc_records) AS has_kyc_row, c.city
+FROM decided d JOIN silver_customer_master c USING (customer_id) WHERE d.branch = 4
+"""
+
+SILVER_STATE_AS_OF = WITH_SILVER.replace(
+    "WHERE raw_data IS NOT NULL", "WHERE ingestion_timestamp < TIMESTAMP '2025-07-01 00:00:00' AND raw_data IS NOT NULL"
+) + "\nSELECT * EXCLUDE (validated_timestamp) FROM silver_customer_master"
+
+INGEST_SKIP_MALFORMED = WITH_SILVER + "\n" + " UNION ALL ".join(f"""
+SELECT '{f.name}' AS feed, file_name, record AS json_payload, ingestion_timestamp, count(*) AS n,
+       CASE WHEN any_value(ok) THEN 'good' ELSE 'malformed' END AS status
+FROM ({_JSON_DOCS.format(table=f.table).split("WHERE")[0]} WHERE json_payload IS NOT NULL)
+GROUP BY file_name, record, ingestion_timestamp""" for f in feeds.JSON_FEEDS)
