@@ -419,3 +419,25 @@ SELECT '{f.name}' AS feed, file_name, record AS json_payload, ingestion_timestam
        CASE WHEN any_value(ok) THEN 'good' ELSE 'malformed' END AS status
 FROM ({_JSON_DOCS.format(table=f.table).split("WHERE")[0]} WHERE json_payload IS NOT NULL)
 GROUP BY file_name, record, ingestion_timestamp""" for f in feeds.JSON_FEEDS)
+
+MASK_TAGGED_COLUMNS = WITH_SILVER + """
+SELECT r.role, c.customer_id,
+       CASE WHEN r.role IN ('ACCOUNTADMIN', 'MANAGER') THEN c.full_name ELSE '***MASKED_PII***' END AS full_name,
+       c.gender, c.dob,
+       CASE WHEN r.role IN ('ACCOUNTADMIN', 'MANAGER') THEN c.mobile_number ELSE '***MASKED_PII***' END AS mobile_number,
+       CASE WHEN r.role IN ('ACCOUNTADMIN', 'MANAGER') THEN c.email ELSE '***MASKED_PII***' END AS email,
+       c.region_risk, c.city, c.country
+FROM silver_customer_master c,
+     (VALUES ('ACCOUNTADMIN'), ('MANAGER'), ('SALESPERSON'), ('DATA_USER')) r(role)
+"""
+
+MASK_DECISION_PAYLOAD = f"""
+SELECT customer_id, product_family, decision_status,
+       CAST(json_merge_patch(decision_details, '{{"customer_name": "***MASKED_PII***"}}') AS VARCHAR) AS decision_details
+FROM ({ELIGIBILITY_DECISIONS})
+"""
+
+PREVIEW_TABLE = f"""
+SELECT customer_id, decision_status FROM ({ELIGIBILITY_DECISIONS})
+ORDER BY customer_id, product_family LIMIT 5
+"""
