@@ -53,3 +53,9 @@ def validated(spark: SparkSession, folder: str, feed: Feed,
 def validated_tables(spark: SparkSession, folder: str,
                      before: dt.datetime | str | None = None) -> dict[str, DataFrame]:
     return {f.name: validated(spark, folder, f, before) for f in feeds.FEEDS}
+
+
+def validated_from_landed(landed_rows: DataFrame, feed: Feed) -> DataFrame:
+    """The validated table of ``feed`` from any landed rows (payload,
+    file_name, ingestion_timestamp), such as a bronze store."""
+    return state_from_cleaned(cleaning.clean(landed_rows, feed), feed).drop(upsert.VERSION)
