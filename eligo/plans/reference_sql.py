@@ -441,3 +441,8 @@ PREVIEW_TABLE = f"""
 SELECT customer_id, decision_status FROM ({ELIGIBILITY_DECISIONS})
 ORDER BY customer_id, product_family LIMIT 5
 """
+
+BRONZE_APPEND_LINEAGE = " UNION ALL ".join(f"""
+SELECT '{f.name}' AS feed, ingestion_timestamp, count(DISTINCT file_name) AS files, count(*) AS rows,
+       count(*) FILTER (WHERE {f.payload} IS NULL) AS null_rows
+FROM {f.table} GROUP BY ingestion_timestamp""" for f in feeds.FEEDS)
