@@ -18,6 +18,7 @@ ISO_INSTANT = (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0
                r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$")
 
 HAS_ZONE = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+MINUTES_ONLY = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2})(Z|[+-]|$)"
 
 # Text spellings of a yes/no flag, compared lower-cased and trimmed.
 TRUE_WORDS = ("1", "t", "true", "y", "yes")
@@ -59,5 +60,7 @@ def flag(text: Column) -> Column:
 def instant(text: Column) -> Column:
     """ISO date, 'T' or space, hh:mm[:ss[.fff]], optional Z or offset, as an
     instant (UTC when no zone is given); else NULL."""
-    zoned = F.when(text.rlike(HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+    # Spark's parser wants seconds when a zone follows, so add ":00" first.
+    with_seconds = F.regexp_replace(text, MINUTES_ONLY, "$1:00$2")
+    zoned = F.when(text.rlike(HAS_ZONE), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(zoned))
