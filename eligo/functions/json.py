@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eligo.functions import parse
 
 
 def document(text: Column) -> Column:
@@ -32,28 +31,16 @@ def text_value(doc: Column, key: str) -> Column:
     return F.try_variant_get(doc, f"$.{key}", "string")
 
 
-def value_type(doc: Column, key: str) -> Column:
-    """Variant type name of ``key``'s value (BOOLEAN, BIGINT, STRING, OBJECT<..>,
-    VOID for JSON null), NULL when absent."""
-    return F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant"))
-
-
 def flag_value(doc: Column, key: str) -> tuple[Column, Column]:
     """(flag, readable) for a yes/no key.
 
-    JSON booleans as is; numbers are true unless 0; text by the usual
-    spellings; absent or null gives NULL and counts as readable; anything else
+    The variant-to-boolean conversion gives exactly the accepted forms: JSON
+    booleans as is, numbers true unless 0, and the text spellings true, t,
+    yes, y, 1 / false, f, no, n, 0 ignoring case and surrounding spaces.  An
+    absent key or JSON null gives NULL and counts as readable; anything else
     (other text, lists, objects) is unreadable.
     """
-    kind = value_type(doc, key)
-    as_text = text_value(doc, key)
-    number = F.try_variant_get(doc, f"$.{key}", "double")
-    is_number = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT",
-                                                       "DOUBLE", "FLOAT")
-    value = (
-        F.when(kind == "BOOLEAN", F.try_variant_get(doc, f"$.{key}", "boolean"))
-        .when(is_number, number != 0)
-        .when(kind == "STRING", parse.flag(as_text))
-    )
-    readable = kind.isNull() | (kind == "VOID") | value.isNotNull()
+    value = F.try_variant_get(doc, f"$.{key}", "boolean")
+    raw = F.try_variant_get(doc, f"$.{key}", "variant")
+    readable = value.isNotNull() | raw.isNull() | F.is_variant_null(raw)
     return value, readable

@@ -35,8 +35,7 @@ def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejects_report(spark: SparkSession, folder: str) -> DataFrame:
-    rejected = _union([audit.rejects(cleaned(spark, folder, f), f) for f in feeds.FEEDS])
-    return audit.rejects_summary(rejected)
+    return _union([audit.rejects_summary(cleaned(spark, folder, f), f) for f in feeds.FEEDS])
 
 
 def duplicate_key_versions(spark: SparkSession, folder: str) -> DataFrame:
