@@ -446,3 +446,8 @@ BRONZE_APPEND_LINEAGE = " UNION ALL ".join(f"""
 SELECT '{f.name}' AS feed, ingestion_timestamp, count(DISTINCT file_name) AS files, count(*) AS rows,
        count(*) FILTER (WHERE {f.payload} IS NULL) AS null_rows
 FROM {f.table} GROUP BY ingestion_timestamp""" for f in feeds.FEEDS)
+
+REJECTS_TREND_BY_DAY = WITH_SILVER + "\n" + " UNION ALL ".join(f"""
+SELECT '{f.name}' AS feed, CAST(ingestion_timestamp AS DATE) AS load_date, reject_reason AS reason,
+       count(*) AS rejected, count(DISTINCT file_name) AS files
+FROM clean_{f.name} WHERE reject_reason IS NOT NULL GROUP BY ALL""" for f in feeds.FEEDS)

@@ -138,3 +138,8 @@ def silver_state_as_of(spark: SparkSession, folder: str,
     """The validated customer table as it stood at ``as_of``, rebuilt from the
     rows loaded strictly before it."""
     return validated(spark, folder, feeds.CUSTOMER_MASTER, before=as_of).drop("validated_timestamp")
+
+
+def rejects_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per feed, load day and reason, to follow data quality over time."""
+    return _union([audit.rejects_by_day(cleaned(spark, folder, f), f) for f in feeds.FEEDS])

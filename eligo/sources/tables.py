@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from eligo.feeds import Feed
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer input splits than the session has cores
-    (a small table in one file and row group) so the parsing that follows runs
-    in parallel.  Scans of large inputs already have many splits and are left
-    as they are, so they pay no extra shuffle."""
+# Largest scan (estimated bytes on disk) that may be reshuffled to spread it.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
+    """Spread a small scan that has fewer input splits than half the cores
+    (a table in one file and row group) so the parsing that follows runs in
+    parallel.  Anything larger than ``max_bytes`` is left as split: it
+    already has splits enough, and reshuffling it would cost more than it
+    saves."""
     parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= parallelism:
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= max_bytes and df.rdd.getNumPartitions() * 2 <= parallelism:
         return df.repartition(parallelism)
     return df
 

@@ -32,6 +32,7 @@ CASES = [
     ("top_claimants", reports.top_claimants, reference_sql.TOP_CLAIMANTS),
     ("customers_missing_kyc", reports.customers_missing_kyc, reference_sql.CUSTOMERS_MISSING_KYC),
     ("silver_state_as_of", reports.silver_state_as_of, reference_sql.SILVER_STATE_AS_OF),
+    ("rejects_trend_by_day", reports.rejects_trend_by_day, reference_sql.REJECTS_TREND_BY_DAY),
 ]
 
 
