@@ -81,11 +81,14 @@ def profile(customers: DataFrame, kyc: DataFrame, regions: DataFrame, watchlist:
     ``has_kyc_row`` for reports that explain decisions.
     """
     base = customers.select("customer_id", "full_name", "dob", "city")
+    # The validated tables and the claim counts all come out of aggregations
+    # keyed by customer_id, so these joins reuse that partitioning; the city
+    # join, on another key, comes last.
     joined = (
-        base.join(city_risk(regions), "city", "left")
-        .join(kyc.select("customer_id", "kyc_level", F.lit(True).alias("_kyc_row")), "customer_id", "left")
+        base.join(kyc.select("customer_id", "kyc_level", F.lit(True).alias("_kyc_row")), "customer_id", "left")
         .join(watchlist.select("customer_id", "on_watchlist"), "customer_id", "left")
         .join(claims_per_customer(claims), "customer_id", "left")
+        .join(city_risk(regions), "city", "left")
     )
     extra = [F.col("dob"), F.col("city"), F.col("_kyc_row").isNotNull().alias("has_kyc_row")] if context else []
     return joined.select(
