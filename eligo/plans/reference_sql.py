@@ -431,10 +431,13 @@ FROM silver_customer_master c,
      (VALUES ('ACCOUNTADMIN'), ('MANAGER'), ('SALESPERSON'), ('DATA_USER')) r(role)
 """
 
-MASK_DECISION_PAYLOAD = f"""
-SELECT customer_id, product_family, decision_status,
-       CAST(json_merge_patch(decision_details, '{{"customer_name": "***MASKED_PII***"}}') AS VARCHAR) AS decision_details
-FROM ({ELIGIBILITY_DECISIONS})
+MASK_DECISION_PAYLOAD = WITH_DECISIONS + f"""
+SELECT d.customer_id, f.product_family, {_STATUS} AS decision_status,
+       CAST(json_merge_patch('{{}}', json_object(
+         'age', d.age, 'customer_name', '***MASKED_PII***', 'fraud_watchlist', d.fraud_watchlist,
+         'kyc_status', d.kyc_status, 'past_claims_count', d.past_claims_count,
+         'product_family', f.product_family, 'region_risk', d.region_risk)) AS VARCHAR) AS decision_details
+FROM decided d, families f
 """
 
 PREVIEW_TABLE = f"""

@@ -79,3 +79,18 @@ def test_star_schema_load_is_replaceable_per_load_id(spark, tmp_path):
     twice = {r.table_name: r.rows for r in
              mart.load_star_schema(spark, path, target=target, load_id="b").collect()}
     assert twice["fact_eligibility_results"] == 2 * facts
+
+
+def test_star_schema_report_matches_tables(spark, tmp_path):
+    path = folder("odd")
+    got = {r.table_name: (r.rows, r.max_key) for r in
+           mart.load_star_schema(spark, path, target=str(tmp_path / "star"), load_id="x").collect()}
+    con = duck(path)
+    want = {}
+    for name, sql, key in [("dim_applicant", mart_sql.LOAD_DIM_APPLICANT, "applicant_key"),
+                           ("dim_policy", mart_sql.LOAD_DIM_POLICY, "policy_key"),
+                           ("dim_rules", mart_sql.LOAD_DIM_RULES, "rule_key"),
+                           ("dim_date", mart_sql.BUILD_DIM_DATE, "date_key"),
+                           ("fact_eligibility_results", mart_sql.LOAD_FACT_ELIGIBILITY, "fact_id")]:
+        want[name] = tuple(con.sql(f"SELECT count(*), max({key}) FROM ({sql})").fetchall()[0])
+    assert got == want
