@@ -60,7 +60,7 @@ def unmapped_cities(customers: DataFrame, regions: DataFrame) -> DataFrame:
 def claims_by_family_month(claims: DataFrame) -> DataFrame:
     return claims.groupBy("product_family", F.trunc("claim_date", "month").alias("claim_month")).agg(
         F.count(F.lit(1)).alias("claims"),
-        F.sum("claim_amount").cast("decimal(38,0)").alias("total_amount"),
+        F.try_sum("claim_amount").cast("decimal(38,0)").alias("total_amount"),
         F.count(F.when(F.col("is_fraud"), 1)).alias("fraud_claims"),
         F.countDistinct("customer_id").alias("customers"),
     )
