@@ -309,13 +309,13 @@ DUPLICATE_KEY_VERSIONS = WITH_SILVER + "\n" + " UNION ALL ".join(_versions(f) fo
 def _late(f) -> str:
     return f"""
 SELECT '{f.name}' AS feed, lf.file_name, lf.stamp, lf.loaded_at,
-       CAST(floor(date_diff('minute', lf.stamp, lf.loaded_at) / 60) AS BIGINT) AS delay_hours,
+       CAST(floor((epoch_us(lf.loaded_at) - epoch_us(lf.stamp)) / 3600000000) AS BIGINT) AS delay_hours,
        (SELECT count(DISTINCT a.{f.key}) FROM clean_{f.name} a
         WHERE a.file_name = lf.file_name AND a.reject_reason IS NULL
           AND EXISTS (SELECT 1 FROM clean_{f.name} b JOIN files_{f.name} fb ON b.file_name = fb.file_name
                       WHERE b.reject_reason IS NULL AND b.{f.key} = a.{f.key}
                         AND fb.stamp > lf.stamp AND fb.loaded_at < lf.loaded_at)) AS keys_regressed
-FROM files_{f.name} lf WHERE date_diff('minute', lf.stamp, lf.loaded_at) > 24 * 60"""
+FROM files_{f.name} lf WHERE lf.loaded_at > lf.stamp + INTERVAL 24 HOUR"""
 
 
 LATE_FILE_REPORT = WITH_SILVER + "".join(f""",

@@ -154,3 +154,14 @@ def test_loaded_at(spark, text, expected):
     doc = '{"customer_id": "x", "loaded_at": "%s"}' % text
     row = cleaning.clean(landed(spark, "json_payload", [doc], "w.json"), feeds.WATCHLIST).first()
     assert row.loaded_at == expected
+
+
+def test_late_file_threshold_is_exact(spark):
+    from eligo.operators import audit
+
+    # Made-up landed rows for the test: one file 24h30s late, one exactly 24h late.
+    rows = [("C1,A", "customer_master_20250101_0000_1.csv", dt.datetime(2025, 1, 2, 0, 0, 30)),
+            ("C2,B", "customer_master_20250101_0000_2.csv", dt.datetime(2025, 1, 2, 0, 0, 0))]
+    df = spark.createDataFrame(rows, "raw_data string, file_name string, ingestion_timestamp timestamp_ntz")
+    late = audit.late_files(df, cleaning.clean(df, feeds.CUSTOMER_MASTER), feeds.CUSTOMER_MASTER).collect()
+    assert [(r.file_name, r.delay_hours) for r in late] == [("customer_master_20250101_0000_1.csv", 24)]
