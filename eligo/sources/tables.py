@@ -17,9 +17,14 @@ def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
     parallel.  Anything larger than ``max_bytes`` is left as split: it
     already has splits enough, and reshuffling it would cost more than it
     saves."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size <= max_bytes and df.rdd.getNumPartitions() * 2 <= parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        splits = df.rdd.getNumPartitions()
+    except (AttributeError, ValueError):
+        # Sessions without plan statistics or RDD access read the scan as split.
+        return df
+    if size <= max_bytes and splits * 2 <= parallelism:
         return df.repartition(parallelism)
     return df
 
