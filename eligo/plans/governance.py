@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo import feeds
+from eligo.operators import decisions as dec_ops
 from eligo.operators import governance as gov
 from eligo.plans import decisions as dec_jobs
 from eligo.plans.silver import validated
@@ -27,7 +28,14 @@ def mask_tagged_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mask_decision_payload(spark: SparkSession, folder: str, role: str = "SALESPERSON") -> DataFrame:
-    return gov.mask_decisions(dec_jobs.eligibility_decisions(spark, folder), role)
+    """Decisions as ``role`` sees them.  The name is masked in the profile
+    before the explanation is written, which gives the same rows as masking
+    stored explanations without parsing every one of them."""
+    tables = {f.name: validated(spark, folder, f) for f in feeds.FEEDS}
+    profiles = dec_jobs.profiles_from(tables, dec_jobs.AS_OF)
+    if role not in gov.PRIVILEGED_ROLES:
+        profiles = profiles.withColumn("customer_name", F.lit(gov.MASK))
+    return dec_ops.decisions(profiles, tables["product_family_rules"])
 
 
 def preview_table(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> DataFrame:
