@@ -97,3 +97,22 @@ def top_claimants(claims: DataFrame, customers: DataFrame, k: int = 10) -> DataF
         "rank", F.row_number().over(Window.orderBy(F.col("total_claims").desc(), F.col("customer_id"))))
     return ranked.select(F.col("rank").cast("int"), "customer_id", "total_claims",
                          F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+
+
+def claim_velocity(claims: DataFrame) -> DataFrame:
+    """Per customer and claim day: claims that day and in the trailing 30 and
+    90 days (day itself included).
+
+    Claims are first reduced to one row per (customer, day), so the window
+    over a customer holds at most one row per calendar day, however many
+    claims a fleet customer files.
+    """
+    daily = claims.filter(F.col("claim_date").isNotNull()) \
+        .groupBy("customer_id", "claim_date").agg(F.count(F.lit(1)).alias("claims"))
+    day = F.unix_date("claim_date")
+    per_customer = Window.partitionBy("customer_id").orderBy(day)
+    return daily.select(
+        "customer_id", "claim_date", "claims",
+        F.sum("claims").over(per_customer.rangeBetween(-29, 0)).alias("claims_30d"),
+        F.sum("claims").over(per_customer.rangeBetween(-89, 0)).alias("claims_90d"),
+    )

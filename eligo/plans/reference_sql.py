@@ -454,3 +454,13 @@ REJECTS_TREND_BY_DAY = WITH_SILVER + "\n" + " UNION ALL ".join(f"""
 SELECT '{f.name}' AS feed, CAST(ingestion_timestamp AS DATE) AS load_date, reject_reason AS reason,
        count(*) AS rejected, count(DISTINCT file_name) AS files
 FROM clean_{f.name} WHERE reject_reason IS NOT NULL GROUP BY ALL""" for f in feeds.FEEDS)
+
+CLAIM_VELOCITY_BY_CUSTOMER = WITH_SILVER + """
+SELECT customer_id, claim_date, claims,
+       sum(claims) OVER (PARTITION BY customer_id ORDER BY claim_date
+                         RANGE BETWEEN INTERVAL 29 DAY PRECEDING AND CURRENT ROW) AS claims_30d,
+       sum(claims) OVER (PARTITION BY customer_id ORDER BY claim_date
+                         RANGE BETWEEN INTERVAL 89 DAY PRECEDING AND CURRENT ROW) AS claims_90d
+FROM (SELECT customer_id, claim_date, count(*) AS claims FROM silver_claims_history
+      WHERE claim_date IS NOT NULL GROUP BY customer_id, claim_date)
+"""

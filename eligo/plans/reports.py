@@ -143,3 +143,9 @@ def silver_state_as_of(spark: SparkSession, folder: str,
 def rejects_trend_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected records per feed, load day and reason, to follow data quality over time."""
     return _union([audit.rejects_by_day(cleaned(spark, folder, f), f) for f in feeds.FEEDS])
+
+
+def claim_velocity_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per customer and claim day with trailing 30- and 90-day counts,
+    to spot bursts of claims for fraud review."""
+    return reports.claim_velocity(validated(spark, folder, feeds.CLAIMS_HISTORY))

@@ -33,6 +33,8 @@ CASES = [
     ("customers_missing_kyc", reports.customers_missing_kyc, reference_sql.CUSTOMERS_MISSING_KYC),
     ("silver_state_as_of", reports.silver_state_as_of, reference_sql.SILVER_STATE_AS_OF),
     ("rejects_trend_by_day", reports.rejects_trend_by_day, reference_sql.REJECTS_TREND_BY_DAY),
+    ("claim_velocity_by_customer", reports.claim_velocity_by_customer,
+     reference_sql.CLAIM_VELOCITY_BY_CUSTOMER),
 ]
 
 
