@@ -116,3 +116,16 @@ def claim_velocity(claims: DataFrame) -> DataFrame:
         F.sum("claims").over(per_customer.rangeBetween(-29, 0)).alias("claims_30d"),
         F.sum("claims").over(per_customer.rangeBetween(-89, 0)).alias("claims_90d"),
     )
+
+
+def kyc_expiry(kyc: DataFrame, as_of, horizon_days: int) -> DataFrame:
+    """Per KYC level text: rows, those completed more than ``horizon_days``
+    before ``as_of``, those without a readable completion date, and the oldest
+    completion date."""
+    cutoff = F.date_sub(F.lit(str(as_of)).cast("date"), horizon_days)
+    return kyc.groupBy("kyc_level").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count(F.when(F.col("kyc_completed_on") < cutoff, 1)).alias("expired"),
+        F.count(F.when(F.col("kyc_completed_on").isNull(), 1)).alias("missing_date"),
+        F.min("kyc_completed_on").alias("oldest"),
+    )

@@ -464,3 +464,11 @@ SELECT customer_id, claim_date, claims,
 FROM (SELECT customer_id, claim_date, count(*) AS claims FROM silver_claims_history
       WHERE claim_date IS NOT NULL GROUP BY customer_id, claim_date)
 """
+
+KYC_EXPIRY_REPORT = WITH_SILVER + """
+SELECT kyc_level, count(*) AS customers,
+       count(*) FILTER (WHERE kyc_completed_on < DATE '2026-02-01' - INTERVAL 730 DAY) AS expired,
+       count(*) FILTER (WHERE kyc_completed_on IS NULL) AS missing_date,
+       min(kyc_completed_on) AS oldest
+FROM silver_kyc_records GROUP BY kyc_level
+"""

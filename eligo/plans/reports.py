@@ -149,3 +149,13 @@ def claim_velocity_by_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Claims per customer and claim day with trailing 30- and 90-day counts,
     to spot bursts of claims for fraud review."""
     return reports.claim_velocity(validated(spark, folder, feeds.CLAIMS_HISTORY))
+
+
+# Default re-verification horizon of KYC checks, in days.
+KYC_HORIZON_DAYS = 730
+
+
+def kyc_expiry_report(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF,
+                      horizon_days: int = KYC_HORIZON_DAYS) -> DataFrame:
+    """KYC records due for re-verification per level, to plan the work."""
+    return reports.kyc_expiry(validated(spark, folder, feeds.KYC_RECORDS), as_of, horizon_days)

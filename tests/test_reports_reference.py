@@ -35,6 +35,7 @@ CASES = [
     ("rejects_trend_by_day", reports.rejects_trend_by_day, reference_sql.REJECTS_TREND_BY_DAY),
     ("claim_velocity_by_customer", reports.claim_velocity_by_customer,
      reference_sql.CLAIM_VELOCITY_BY_CUSTOMER),
+    ("kyc_expiry_report", reports.kyc_expiry_report, reference_sql.KYC_EXPIRY_REPORT),
 ]
 
 
