@@ -18,6 +18,7 @@ PREVIEW_ROWS = 5
 
 
 def tagged_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated customers with their personal-data columns tagged."""
     return gov.tag_columns(validated(spark, folder, feeds.CUSTOMER_MASTER), feeds.PII_TAGS)
 
 

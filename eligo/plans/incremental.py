@@ -25,24 +25,30 @@ def maintain(spark: SparkSession, folder: str, feed: Feed, workdir: str | None =
 
 
 def silver_customer_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated customers kept current from the landed customer rows."""
     return maintain(spark, folder, feeds.CUSTOMER_MASTER)
 
 
 def silver_claims_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated claims kept current from the landed claim rows."""
     return maintain(spark, folder, feeds.CLAIMS_HISTORY)
 
 
 def silver_region_mapping(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated regions kept current from the landed region rows."""
     return maintain(spark, folder, feeds.REGION_MAPPING)
 
 
 def silver_product_family_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated product rules kept current from the landed rule rows."""
     return maintain(spark, folder, feeds.PRODUCT_FAMILY_RULES)
 
 
 def silver_kyc_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated KYC records kept current from the landed KYC documents."""
     return maintain(spark, folder, feeds.KYC_RECORDS)
 
 
 def silver_watchlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated watchlist kept current from the landed watchlist documents."""
     return maintain(spark, folder, feeds.WATCHLIST)

@@ -30,22 +30,27 @@ def _dims(spark: SparkSession, folder: str):
 
 
 def load_dim_applicant(spark: SparkSession, folder: str) -> DataFrame:
+    """The loaded applicant dimension plus applicants first seen in the log."""
     return mart.load_dim_applicant(_log(spark, folder), read_table(spark, folder, LOADED_APPLICANTS))
 
 
 def load_dim_policy(spark: SparkSession, folder: str) -> DataFrame:
+    """The policy dimension from the log's distinct policy codes."""
     return mart.load_dim_policy(_log(spark, folder))
 
 
 def load_dim_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The rule dimension from the log's distinct rule names."""
     return mart.load_dim_rules(_log(spark, folder))
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Every calendar day from the first to the last check in the log."""
     return mart.build_dim_date(_log(spark, folder))
 
 
 def load_fact_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """One eligibility fact per log row and matching dimension rows, numbered."""
     log, applicants, policies, rules = _dims(spark, folder)
     return mart.number_facts(mart.fact_rows(log, applicants, policies, rules))
 
@@ -57,28 +62,34 @@ def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_dimension_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Log applicants the loaded dimension does not hold, with their checks."""
     return mart.new_applicants(_log(spark, folder), read_table(spark, folder, LOADED_APPLICANTS))
 
 
 def resolve_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Resolved log rows per (applicant, policy, rule) surrogate key triple."""
     log, applicants, policies, rules = _dims(spark, folder)
     return mart.resolved_counts(log, applicants, policies, rules)
 
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct applicant attribute tuples and policy tuples of the log, with counts."""
     return mart.distinct_members(_log(spark, folder))
 
 
 def dimension_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applicants and policies whose attributes disagree across log rows."""
     return mart.member_conflicts(_log(spark, folder))
 
 
 def unloaded_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows that give no fact, by the first missing dimension."""
     log, applicants, policies, rules = _dims(spark, folder)
     return mart.unloaded(log, applicants, policies, rules)
 
 
 def eligibility_rate_by_policy_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly pass rate of eligibility checks per policy."""
     log, applicants, policies, rules = _dims(spark, folder)
     facts = mart.fact_rows(log, applicants, policies, rules)
     month = F.trunc(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd"), "month")
@@ -89,6 +100,7 @@ def eligibility_rate_by_policy_month(spark: SparkSession, folder: str) -> DataFr
 
 
 def eligibility_rate_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Pass rate of checks per applicant state and quarter, with distinct applicants."""
     log, applicants, policies, rules = _dims(spark, folder)
     facts = mart.fact_rows(log, applicants, policies, rules)
     # Reduce facts to (applicant, day) before joining attributes, so a very

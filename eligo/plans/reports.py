@@ -27,22 +27,27 @@ def _union(frames) -> DataFrame:
 
 
 def drop_blank_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Records kept and dropped as blank per CSV feed."""
     return _union([audit.blank_counts(landed(spark, folder, f), f) for f in feeds.CSV_FEEDS])
 
 
 def feed_file_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: load time, records, blanks, rejects, accepted, keys, repeats."""
     return _union([audit.file_audit(landed(spark, folder, f), f) for f in feeds.FEEDS])
 
 
 def rejects_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected records per feed, file and reason, with the least rejected record."""
     return _union([audit.rejects_summary(cleaned(spark, folder, f), f) for f in feeds.FEEDS])
 
 
 def duplicate_key_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys that arrived in two or more differing cleaned versions."""
     return _union([audit.key_versions(cleaned(spark, folder, f), f) for f in feeds.FEEDS])
 
 
 def late_file_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Files loaded over a day after their name's time, with keys they set back."""
     return _union([audit.late_files(landed(spark, folder, f), cleaned(spark, folder, f), f)
                    for f in feeds.FEEDS])
 
@@ -63,19 +68,23 @@ def ingest_skip_malformed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kyc_level_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Current KYC level spellings with counts and whether they refer."""
     return reports.kyc_level_distribution(validated(spark, folder, feeds.KYC_RECORDS))
 
 
 def orphan_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Current claims per family whose customer is unknown or blank."""
     return reports.orphan_claims(validated(spark, folder, feeds.CLAIMS_HISTORY),
                                  validated(spark, folder, feeds.CUSTOMER_MASTER))
 
 
 def decision_summary(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Decisions per product family and status with their share of the family."""
     return reports.decision_summary(dec_jobs.eligibility_decisions(spark, folder, as_of))
 
 
 def decision_branch_counts(spark: SparkSession, folder: str, as_of: dt.date | str = AS_OF) -> DataFrame:
+    """Customers per cascade rule that decided them, and how many are heavy claimants."""
     evaluated = dec.evaluate(dec_jobs.profile_defaults(spark, folder, as_of))
     return reports.branch_counts(evaluated).select(
         F.col("branch").cast("int"), "decision_status", "customers", "hot")
@@ -102,24 +111,29 @@ def decision_changes_between_dates(spark: SparkSession, folder: str,
 
 
 def unmapped_city_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer cities with no region (so LOW risk), and whether one nearly matches."""
     return reports.unmapped_cities(validated(spark, folder, feeds.CUSTOMER_MASTER),
                                    validated(spark, folder, feeds.REGION_MAPPING))
 
 
 def claims_summary_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Current claims per family and month: count, amount, fraud flags, customers."""
     return reports.claims_by_family_month(validated(spark, folder, feeds.CLAIMS_HISTORY))
 
 
 def watchlist_hits_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Flagged watchlist entries per source and reason, and how many are customers."""
     return reports.watchlist_hits(validated(spark, folder, feeds.WATCHLIST),
                                   validated(spark, folder, feeds.CUSTOMER_MASTER))
 
 
 def region_risk_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities whose regions disagree on risk, with the risk decisions use."""
     return reports.region_risk_conflicts(validated(spark, folder, feeds.REGION_MAPPING))
 
 
 def top_claimants(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k customers with the most current claims, ranked."""
     return reports.top_claimants(validated(spark, folder, feeds.CLAIMS_HISTORY),
                                  validated(spark, folder, feeds.CUSTOMER_MASTER), k)
 
