@@ -44,6 +44,7 @@ def _split(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
 
 
 def clean_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Customer lines: nine text fields, dob as month/day/year, blank keys rejected."""
     feed = feeds.CUSTOMER_MASTER
     rows = _split(landed, feed, keep)
     return rows.select(
@@ -54,6 +55,7 @@ def clean_customers(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_claims(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Claim lines: year-month-day date, whole amount, fraud flag; unreadable ones rejected."""
     feed = feeds.CLAIMS_HISTORY
     rows = _split(landed, feed, keep)
     amount = parse.whole_amount(F.col("claim_amount"))
@@ -79,6 +81,7 @@ def clean_claims(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_regions(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Region lines: five text fields, blank keys rejected."""
     feed = feeds.REGION_MAPPING
     rows = _split(landed, feed, keep)
     return rows.select(
@@ -95,6 +98,7 @@ def _optional_number(text: Column) -> tuple[Column, Column]:
 
 
 def clean_product_rules(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rule lines: tolerant min_age, strict policy count and threshold."""
     feed = feeds.PRODUCT_FAMILY_RULES
     rows = _split(landed, feed, keep)
     policies, bad_policies = _optional_number(F.col("max_active_policies"))
@@ -122,6 +126,7 @@ def _parse_documents(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> Data
 
 
 def clean_kyc(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """KYC documents: five keys as text, completion date typed."""
     docs = _parse_documents(landed, feeds.KYC_RECORDS, keep)
     doc = F.col("doc")
     customer = fjson.text_value(doc, "customer_id")
@@ -137,6 +142,7 @@ def clean_kyc(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def clean_watchlist(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Watchlist documents: strict flag, instant load time, '' kept apart from absent."""
     docs = _parse_documents(landed, feeds.WATCHLIST, keep)
     doc = F.col("doc")
     customer = fjson.text_value(doc, "customer_id")

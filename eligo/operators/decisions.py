@@ -39,6 +39,7 @@ def claims_per_customer(claims: DataFrame) -> DataFrame:
 
 
 def risk_rank(risk: Column) -> Column:
+    """Priority of a risk text: HIGH 4, CRITICAL 3, MED 2, LOW 1, anything else 0."""
     upper = F.upper(risk)
     rank = None
     for i, name in enumerate(RISK_PRIORITY):
@@ -55,21 +56,25 @@ def city_risk(regions: DataFrame) -> DataFrame:
 
 
 def enrich_kyc(customers: DataFrame, kyc: DataFrame) -> DataFrame:
+    """customer_id, kyc_level for every validated customer."""
     return customers.select("customer_id").join(
         kyc.select("customer_id", "kyc_level"), "customer_id", "left")
 
 
 def enrich_region_risk(customers: DataFrame, regions: DataFrame) -> DataFrame:
+    """customer_id, city, city_risk for every validated customer."""
     return customers.select("customer_id", "city").join(city_risk(regions), "city", "left") \
         .select("customer_id", "city", "city_risk")
 
 
 def enrich_watchlist(customers: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """customer_id, on_watchlist for every validated customer."""
     return customers.select("customer_id").join(
         watchlist.select("customer_id", "on_watchlist"), "customer_id", "left")
 
 
 def enrich_claim_counts(customers: DataFrame, claims: DataFrame) -> DataFrame:
+    """customer_id, total_claims for every validated customer."""
     return customers.select("customer_id").join(claims_per_customer(claims), "customer_id", "left")
 
 
@@ -116,6 +121,7 @@ def branch() -> Column:
 
 
 def status_of(branch_col: Column) -> Column:
+    """Decision status of a cascade branch number."""
     out = None
     for b, status in BRANCH_STATUS.items():
         out = F.when(branch_col == b, status) if out is None else out.when(branch_col == b, status)
@@ -152,6 +158,7 @@ def pair_with_families(per_customer: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def eligibility_matrix(customers: DataFrame, rules: DataFrame) -> DataFrame:
+    """customer_id, product_family for every customer and distinct family."""
     return pair_with_families(customers.select("customer_id"), rules)
 
 
@@ -164,6 +171,7 @@ def decisions(profiles: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def customer_decisions(profiles: DataFrame) -> DataFrame:
+    """customer_id, decision_status, decision_details without product family."""
     decided = evaluate(profiles)
     return decided.select("customer_id", "decision_status",
                           payload(include_family=False).alias("decision_details"))

@@ -53,10 +53,12 @@ def tag_columns(df: DataFrame, tags: Mapping[str, str]) -> DataFrame:
 
 
 def tagged_columns(df: DataFrame) -> dict[str, str]:
+    """Column -> tag of the tagged columns of ``df``."""
     return {f.name: f.metadata[TAG_KEY] for f in df.schema.fields if TAG_KEY in f.metadata}
 
 
 def sees_personal_data(role: Column | str) -> Column:
+    """Whether a role may see tagged personal data."""
     role_col = F.lit(role) if isinstance(role, str) else role
     return role_col.isin(*PRIVILEGED_ROLES)
 
@@ -89,6 +91,7 @@ def masked_payload(details: Column, mask: str = MASK) -> Column:
 
 
 def mask_decisions(decisions: DataFrame, role: str, mask: str = MASK) -> DataFrame:
+    """Stored decisions as ``role`` sees them: names in explanations masked."""
     if role in PRIVILEGED_ROLES:
         return decisions
     return decisions.withColumn("decision_details", masked_payload(F.col("decision_details"), mask))

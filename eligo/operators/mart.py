@@ -51,6 +51,7 @@ def load_dim_applicant(log: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def load_dim_policy(log: DataFrame) -> DataFrame:
+    """One row per policy code with its least title, keys from 1 in code order."""
     policies = log.filter(F.col("policy_code").isNotNull()).groupBy("policy_code") \
         .agg(F.min("policy_title").alias("policy_name"))
     keyed = consecutive_keys(policies, ["policy_code"], "policy_key")
@@ -62,6 +63,7 @@ def load_dim_policy(log: DataFrame) -> DataFrame:
 
 
 def load_dim_rules(log: DataFrame) -> DataFrame:
+    """One row per distinct rule name, keys from 1 in code-point order."""
     rules = log.filter(F.col("rule_triggered").isNotNull()).select("rule_triggered").distinct()
     keyed = consecutive_keys(rules, ["rule_triggered"], "rule_key")
     return keyed.select(
@@ -72,6 +74,7 @@ def load_dim_rules(log: DataFrame) -> DataFrame:
 
 
 def date_key(day) -> F.Column:
+    """A date as its yyyymmdd number."""
     return F.date_format(day, "yyyyMMdd").cast("int")
 
 
@@ -153,6 +156,7 @@ def unloaded(log: DataFrame, applicants: DataFrame, policies: DataFrame, rules:
 
 
 def distinct_members(log: DataFrame) -> DataFrame:
+    """Distinct applicant and policy tuples of the log with their row counts."""
     applicants = log.groupBy("raw_app_id", "app_age", "app_income", "app_state").agg(
         F.count(F.lit(1)).alias("n"))
     attrs = F.concat_ws("|", F.coalesce(F.col("app_age").cast("string"), F.lit("")),
@@ -167,6 +171,7 @@ def distinct_members(log: DataFrame) -> DataFrame:
 
 
 def member_conflicts(log: DataFrame) -> DataFrame:
+    """Applicants and policies with more than one distinct attribute tuple."""
     applicants = log.filter(F.col("raw_app_id").isNotNull()) \
         .groupBy("raw_app_id", "app_age", "app_income", "app_state").agg(F.count(F.lit(1)).alias("n")) \
         .groupBy("raw_app_id").agg(F.count(F.lit(1)).alias("versions"), F.sum("n").alias("rows")) \

@@ -11,6 +11,7 @@ HOT_CLAIMS = 1000
 
 
 def kyc_level_distribution(kyc: DataFrame) -> DataFrame:
+    """KYC level texts with counts and whether the level refers."""
     refers = F.upper(F.col("kyc_level")).isin(*dec.REFER_KYC_LEVELS) | F.col("kyc_level").isNull()
     return kyc.groupBy("kyc_level").agg(F.count(F.lit(1)).alias("customers")) \
         .withColumn("refers", refers)
@@ -32,6 +33,7 @@ def orphan_claims(claims: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def decision_summary(decisions: DataFrame) -> DataFrame:
+    """Decisions per family and status, with the share of the family."""
     counts = decisions.groupBy("product_family", "decision_status").agg(
         F.count(F.lit(1)).alias("decisions"))
     family = Window.partitionBy("product_family")
@@ -39,6 +41,7 @@ def decision_summary(decisions: DataFrame) -> DataFrame:
 
 
 def branch_counts(evaluated: DataFrame, hot_claims: int = HOT_CLAIMS) -> DataFrame:
+    """Customers per cascade branch, and those with more than ``hot_claims`` claims."""
     return evaluated.groupBy("branch", "decision_status").agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("past_claims_count") > hot_claims, 1)).alias("hot"),
@@ -58,6 +61,7 @@ def unmapped_cities(customers: DataFrame, regions: DataFrame) -> DataFrame:
 
 
 def claims_by_family_month(claims: DataFrame) -> DataFrame:
+    """Claims per family and month: count, amount, fraud flags, customers."""
     return claims.groupBy("product_family", F.trunc("claim_date", "month").alias("claim_month")).agg(
         F.count(F.lit(1)).alias("claims"),
         F.try_sum("claim_amount").cast("decimal(38,0)").alias("total_amount"),
@@ -67,6 +71,7 @@ def claims_by_family_month(claims: DataFrame) -> DataFrame:
 
 
 def watchlist_hits(watchlist: DataFrame, customers: DataFrame) -> DataFrame:
+    """Flagged entries per source and reason, and those that are known customers."""
     flagged = watchlist.filter(F.col("on_watchlist"))
     known = customers.select("customer_id", F.lit(True).alias("known"))
     return flagged.join(known, "customer_id", "left").groupBy("source", "watch_reason").agg(
@@ -76,6 +81,7 @@ def watchlist_hits(watchlist: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def region_risk_conflicts(regions: DataFrame) -> DataFrame:
+    """Cities with more than one risk text, with the risk decisions use."""
     best = F.max(F.struct(dec.risk_rank(F.col("risk_flag")).alias("rank"), F.col("risk_flag").alias("risk")))
     return regions.groupBy("city").agg(
         F.count(F.lit(1)).alias("regions"),
