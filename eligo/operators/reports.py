@@ -99,10 +99,14 @@ def top_claimants(claims: DataFrame, customers: DataFrame, k: int = 10) -> DataF
     counts = dec.claims_per_customer(claims).filter(F.col("customer_id") != "")
     top = counts.orderBy(F.col("total_claims").desc(), F.col("customer_id").asc()).limit(k)
     known = customers.select("customer_id", F.lit(True).alias("known"))
-    ranked = top.join(known, "customer_id", "left").withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("total_claims").desc(), F.col("customer_id"))))
-    return ranked.select(F.col("rank").cast("int"), "customer_id", "total_claims",
-                         F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+    flagged = top.join(known, "customer_id", "left")
+    # The k rows become one sorted array; its positions are the ranks.
+    order = F.struct((-F.col("total_claims")).alias("o"), "customer_id", "total_claims",
+                     F.coalesce(F.col("known"), F.lit(False)).alias("known"))
+    ranked = flagged.agg(F.sort_array(F.collect_list(order)).alias("top")) \
+        .select(F.posexplode("top").alias("pos", "row"))
+    return ranked.select((F.col("pos") + 1).cast("int").alias("rank"), "row.customer_id",
+                         "row.total_claims", "row.known")
 
 
 def claim_velocity(claims: DataFrame) -> DataFrame:
