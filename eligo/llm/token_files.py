@@ -19,88 +19,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo.llm.ordering import shuffle_partitions, with_range
-from eligo.llm.words import Words, find_words, slices, text_bytes
+from eligo.llm.word_ids import WordIds, flattened
+from eligo.llm.words import find_words, slices, text_bytes
 from eligo.session import run_folder
 
 END_ID = 2                 # stands after each document
-KEPT_WORDS = 1_500_000     # words whose ids a worker keeps; beyond that it starts anew
 SLICE_BYTES = 4 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
-_workers: dict[str, WordIds] = {}
+_workers: dict[str, TextEncoder] = {}
 
 
-class WordIds:
-    """Encodes words with a tokenizer that drops white space, each word once."""
+class TextEncoder:
+    """Encodes texts with a tokenizer that drops white space."""
 
     def __init__(self, file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.clear()
-
-    def clear(self) -> None:
-        self.place: dict[int, int] = {}
-        self.lengths = np.zeros(1 << 16, np.int32)
-        self.starts = np.zeros(1 << 16, np.int64)
-        self.ids = np.zeros(1 << 18, np.int32)
-        self.used = 0
-
-    def learn(self, keys: list[int], words: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int32, len(found))
-        flat = np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum()))
-        n = len(self.place)
-        while n + len(keys) > len(self.lengths):
-            self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-        while self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.lengths[n: n + len(keys)] = lengths
-        self.starts[n: n + len(keys)] = self.used + np.cumsum(lengths) - lengths
-        self.ids[self.used: self.used + len(flat)] = flat
-        self.used += len(flat)
-        self.place.update(zip(keys, range(n, n + len(keys))))
+        self.words = WordIds(lambda words: flattened([e.ids for e in self.tokenizer.encode_batch(
+            [w.decode() for w in words], add_special_tokens=False)]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by END_ID, and the bounds of the texts in them."""
         # special tokens are told from other text by case, all other words are not
         special = b"<|" in text_bytes(texts)[0].tobytes()
-        words: Words = find_words(texts, fold_case=not special, marks=_MARKS)
-        keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(keys) > KEPT_WORDS:
-            self.clear()
-        known = keys.tolist()
-        places = np.fromiter((self.place.get(k, -1) for k in known), np.int64, len(known))
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            raw = words.data.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            base = len(self.place)
-            self.learn([known[i] for i in new.tolist()], [raw[a:b].decode() for a, b in spans])
-            places[new] = np.arange(base, base + len(new))
-        count = len(words.hashes)
-        rows = len(texts)
-        spots = np.arange(count) + np.repeat(np.arange(rows), np.diff(words.first))
-        closing = words.first[1:] + np.arange(rows)
-        lengths = np.ones(count + rows, np.int64)
-        sources = np.zeros(count + rows, np.int64)
-        each = places[inverse]
-        lengths[spots] = self.lengths[each]
-        sources[spots] = self.starts[each]
-        ends = np.cumsum(lengths)
-        take = np.arange(ends[-1] if len(ends) else 0) + np.repeat(sources - (ends - lengths), lengths)
-        ids = self.ids[take]
-        ids[ends[closing] - 1] = END_ID
-        return ids, np.concatenate([[0], ends[closing]])
-
-
-def encoder(file: str) -> WordIds:
+        return self.words.assemble(find_words(texts, fold_case=not special, marks=_MARKS), END_ID)
+
+
+def encoder(file: str) -> TextEncoder:
     """The worker's encoder; a reused worker keeps the words of earlier tasks."""
     if file not in _workers:
-        _workers[file] = WordIds(file)
+        _workers[file] = TextEncoder(file)
     return _workers[file]
 
 

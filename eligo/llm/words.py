@@ -82,6 +82,14 @@ def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Itera
         at = stop
 
 
+def hash_runs(data: np.ndarray, starts: np.ndarray, values: np.ndarray = _BYTE_VALUE) -> np.ndarray:
+    """One hash for each run of bytes from a start to the next, or to the end of ``data``."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    up, down = _weights(len(data))
+    return mix(np.add.reduceat(values[data] * up[: len(data)], starts) * down[starts])
+
+
 def find_words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, fold_case: bool = True,
                marks: np.ndarray | None = None) -> Words:
     """All words of the texts: longest runs of bytes for which ``inside`` holds.
@@ -115,12 +123,7 @@ def find_words(texts: pa.Array, inside: np.ndarray = NOT_SPACE, fold_case: bool
     if fold_case:
         values[65:91] = values[97:123]
     values[~inside] = 0
-    up, down = _weights(n)
-    if len(starts):
-        sums = np.add.reduceat(values[data] * up[:n], starts)
-        hashes = mix(sums * down[starts])
-    else:
-        hashes = np.zeros(0, np.uint64)
+    hashes = hash_runs(data, starts, values)  # the bytes between words count nothing
     return Words(data, bounds, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
