@@ -130,8 +130,8 @@ def compare_with_edited_and_next(docs: DataFrame) -> DataFrame:
     """Fingerprint every text (``doc_id``, ``text``; null text counts as empty) and
     compare it with its edited text and with the next document's text.
 
-    Other columns are ignored; an empty table gives an empty result; a single
-    document is its own successor.
+    Other columns are ignored, and so are rows without a ``doc_id``; an empty
+    table gives an empty result; a single document is its own successor.
     """
     schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double, length_class int")
@@ -165,7 +165,7 @@ def compare_with_edited_and_next(docs: DataFrame) -> DataFrame:
                     "length_class": pa.array([length_class(len(a[2])) for a, _ in pairs], pa.int32()),
                 })
 
-    return followed_by_next(docs.select("doc_id", "text")).mapInArrow(run, schema)
+    return followed_by_next(docs.select("doc_id", "text").where("doc_id IS NOT NULL")).mapInArrow(run, schema)
 
 
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:

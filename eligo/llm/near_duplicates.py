@@ -242,9 +242,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     ``doc_id`` reachable over links, ``kept`` marks that document.  Texts that
     are null or without words link with nothing.  Exact copies count as one
     document in the search, so a text repeated very often costs no comparisons.
-    Other columns are ignored; an empty table gives an empty result.
+    Other columns are ignored, and so are rows without a ``doc_id``; an empty
+    table gives an empty result.
     """
     spark = docs.sparkSession
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     folder = run_folder(spark, "near-duplicates")
     sketches(docs, size).write.parquet(f"{folder}/sketches")
     sketched = spark.read.parquet(f"{folder}/sketches")

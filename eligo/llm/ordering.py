@@ -24,5 +24,5 @@ def with_range(df: DataFrame, key: str, count: int, name: str = "range") -> Data
     if len(bounds) == 2:
         return df.withColumn(name, F.lit(0))
     placed = Bucketizer(splits=bounds, inputCol="_key", outputCol="_range").transform(
-        df.withColumn("_key", F.col(key).cast("double")))
+        df.withColumn("_key", F.coalesce(F.col(key).cast("double"), F.lit(float("-inf")))))
     return placed.withColumn(name, F.col("_range").cast("int")).drop("_key", "_range")

@@ -130,7 +130,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     trusted = score_patterns(found).where(F.col("score") >= CONFIDENT).select("context")
     learned = (found.select("doc_id", F.explode(F.filter("finds", lambda f: ~f["known"])).alias("f"))
                .select("doc_id", F.col("f.context").alias("context"), "f.start", "f.end").join(trusted, "context")
-               .groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct(F.lit("learned").alias("kind"), "start", "end"))).alias("more")))
+               .groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct(F.lit("learned").alias("kind"), "start", "end"))).alias("more")))
     return found.join(learned, "doc_id", "left").select(
         "doc_id", F.when(F.col("more").isNull(), F.col("base")).otherwise(F.concat("base", "more")).alias("spans"))
 
@@ -151,7 +151,7 @@ def masked(docs: DataFrame) -> DataFrame:
                 batch = batch.set_column(at, batch.schema.field(at), pa.array(changed, texts.type))
             yield batch.select([n for n in batch.schema.names if n != "spans"])
 
-    spans = personal_data(docs).where(F.size("spans") > 0)
+    spans = personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
     schema = StructType(plain.schema.fields)
     out = plain.join(spans, "doc_id", "left").select(*plain.columns, "spans").mapInArrow(run, schema)
     return out.toDF(*columns)

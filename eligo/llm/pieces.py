@@ -259,7 +259,6 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     raw = F.when(text == "", F.lit("")).otherwise(F.concat(F.lit(" "), text)).cast("binary")
     rows = docs.select("doc_id", raw.alias("data"))
-    encoded = "doc_id long, no long, restored boolean, ids array<int>"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(file)
@@ -272,7 +271,7 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
                 right = [a == x and b == y and (again[a:b] == data[x:y]).all() for a, b, x, y in
                          zip(ends[:-1].tolist(), ends[1:].tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
                 yield pa.record_batch({
-                    "doc_id": part.column("doc_id").cast(pa.int64()), "no": part.column("no"),
+                    "doc_id": part.column("doc_id").cast(pa.int64()),
                     "restored": pa.array(right, pa.bool_()),
                     "ids": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))})
 
@@ -281,13 +280,13 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
         for batch in batches:
             matrices = [pieces.transfer(np.frombuffer(d, np.uint8), own).tobytes()
                         for d, own in zip(batch.column("data").to_pylist(), batch.column("own").to_pylist())]
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "no": batch.column("no"), "matrix": pa.array(matrices, pa.binary())})
+            yield pa.record_batch({"text_key": batch.column("text_key"), "no": batch.column("no"), "matrix": pa.array(matrices, pa.binary())})
 
     def choose(group: pa.Table) -> pa.Table:
         group = group.sort_by("no")
         matrices = [np.frombuffer(m, np.int64) for m in group["matrix"].to_pylist()]
         found = settle([m.reshape(math.isqrt(len(m)), -1) for m in matrices])
-        return pa.table({"doc_id": group["doc_id"], "no": group["no"], "enter": pa.array([a for a, _ in found], pa.int64()),
+        return pa.table({"text_key": group["text_key"], "no": group["no"], "enter": pa.array([a for a, _ in found], pa.int64()),
                          "leave": pa.array([b for _, b in found], pa.int64())})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,24 +296,26 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
                 row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
                 data = np.frombuffer(row["data"], np.uint8)[row["enter"]: row["own"] + row["leave"]]
                 ids, _ = pieces.encode(data, np.array([0, len(data)]))
-                yield pa.record_batch({"doc_id": pa.array([row["doc_id"]], pa.int64()), "no": pa.array([row["no"]], pa.int64()),
+                yield pa.record_batch({"text_key": pa.array([row["text_key"]]), "no": pa.array([row["no"]], pa.int64()),
                                        "restored": pa.array([bytes(pieces.decode(ids)) == data.tobytes()]),
                                        "ids": pa.array([ids.tolist()], pa.list_(pa.int32()))})
 
-    short = rows.where(F.length("data") <= chunk).withColumn("no", F.lit(0).cast("long")).mapInArrow(whole, encoded)
+    short = rows.where(F.length("data") <= chunk).mapInArrow(whole, "doc_id long, restored boolean, ids array<int>")
     reach = F.lit(64)  # bytes after a chunk; no piece is longer
     size = F.length("data")
-    chunks = (rows.where(size > chunk).select("doc_id", "data", F.explode(F.sequence(
+    giants = rows.where(size > chunk).withColumn("text_key", F.sha2("data", 256))  # equal texts are encoded once
+    chunks = (giants.select("text_key", "data", F.explode(F.sequence(
         F.lit(0).cast("long"), F.floor((size - 1) / chunk))).alias("no"))
-        .select("doc_id", "no", F.least(size - F.col("no") * chunk, F.lit(chunk)).cast("long").alias("own"),
+        .select("text_key", "no", F.least(size - F.col("no") * chunk, F.lit(chunk)).cast("long").alias("own"),
                 F.substring("data", (F.col("no") * chunk + 1).cast("int"), chunk + reach).alias("data"))
-        .repartition("doc_id", "no"))
-    ways = (chunks.mapInArrow(weigh, "doc_id long, no long, matrix binary").groupBy("doc_id")
-            .applyInArrow(choose, "doc_id long, no long, enter long, leave long"))
-    long = (chunks.join(ways, ["doc_id", "no"]).mapInArrow(trace, encoded).groupBy("doc_id")
-            .agg(F.bool_and("restored").alias("restored"), F.flatten(F.transform(
-                F.sort_array(F.collect_list(F.struct("no", "ids"))), lambda x: x["ids"])).alias("ids")))
-    both = short.select("doc_id", "restored", "ids").union(long)
+        .dropDuplicates(["text_key", "no"]))
+    ways = (chunks.mapInArrow(weigh, "text_key string, no long, matrix binary").groupBy("text_key")
+            .applyInArrow(choose, "text_key string, no long, enter long, leave long"))
+    traced = (chunks.join(ways, ["text_key", "no"]).mapInArrow(trace, "text_key string, no long, restored boolean, ids array<int>")
+              .groupBy("text_key").agg(F.bool_and("restored").alias("restored"), F.flatten(F.transform(
+                  F.sort_array(F.collect_list(F.struct("no", "ids"))), lambda x: x["ids"])).alias("ids")))
+    long = giants.select("doc_id", "text_key").join(traced, "text_key")
+    both = short.select("doc_id", "restored", "ids").union(long.select("doc_id", "restored", "ids"))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "restored", "ids")
 
 
