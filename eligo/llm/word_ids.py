@@ -8,7 +8,38 @@ import numpy as np
 
 from eligo.llm.words import Words
 
-KEPT_WORDS = 1_500_000  # beyond that the store starts anew, so that its memory is bounded
+KEPT_WORDS = 1_400_000  # beyond that the store starts anew, so that its memory is bounded
+_SLOTS = 1 << 22
+
+
+class Places:
+    """A hash table from 64-bit keys to small numbers, read and filled by whole arrays."""
+
+    def __init__(self) -> None:
+        self.keys, self.values, self.count = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32), 0
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        found = np.full(len(keys), -1, np.int32)
+        open_, slots = np.arange(len(keys)), (keys >> np.uint64(42)).astype(np.int64)
+        while len(open_):
+            values = self.values[slots]
+            hit = (values >= 0) & (self.keys[slots] == keys[open_])
+            found[open_[hit]] = values[hit]
+            further = (values >= 0) & ~hit
+            open_, slots = open_[further], (slots[further] + 1) % _SLOTS
+        return found
+
+    def add(self, keys: np.ndarray) -> None:
+        """Number distinct new keys on from those there are."""
+        numbers = np.arange(self.count, self.count + len(keys), dtype=np.int32)
+        slots = (keys >> np.uint64(42)).astype(np.int64)
+        self.count += len(keys)
+        while len(keys):
+            free = self.values[slots] < 0
+            self.values[slots[free]], self.keys[slots[free]] = numbers[free], keys[free]
+            placed = self.values[slots] == numbers  # of several keys for one slot, one got it
+            keys, numbers, slots = keys[~placed], numbers[~placed], (slots[~placed] + 1) % _SLOTS
 
 
 def flattened(found: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -28,13 +59,13 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.place: dict[int, int] = {}
+        self.places = Places()
         self.lengths, self.starts = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.int32), 0
 
-    def learn(self, keys: list[int], words: list[bytes]) -> None:
+    def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
         lengths, flat = self.encode(words)
-        n = len(self.place)
+        n = self.places.count
         while n + len(keys) > len(self.lengths):
             self.lengths = np.concatenate([self.lengths, np.zeros_like(self.lengths)])
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
@@ -44,21 +75,20 @@ class WordIds:
         self.starts[n: n + len(keys)] = self.used + np.cumsum(lengths) - lengths
         self.ids[self.used: self.used + len(flat)] = flat
         self.used += len(flat)
-        self.place.update(zip(keys, range(n, n + len(keys))))
+        self.places.add(keys)
 
     def assemble(self, words: Words, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the texts' bounds in them; ``end`` closes each text if given."""
         keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.place) + len(keys) > KEPT_WORDS:
+        if self.places.count + len(keys) > KEPT_WORDS:
             self.clear()
-        known = keys.tolist()
-        places = np.fromiter((self.place.get(k, -1) for k in known), np.int64, len(known))
+        places = self.places.get(keys)
         new = np.flatnonzero(places < 0)
         if len(new):
             raw = words.data.tobytes()
             spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            base = len(self.place)
-            self.learn([known[i] for i in new.tolist()], [raw[a:b] for a, b in spans])
+            base = self.places.count
+            self.learn(keys[new], [raw[a:b] for a, b in spans])
             places[new] = np.arange(base, base + len(new))
         count, rows = len(words.hashes), len(words.first) - 1
         closers = int(end is not None)
