@@ -25,10 +25,17 @@ def document(text: Column) -> Column:
     return F.when(is_object & single & paired, F.try_variant_get(one, "$[0]", "variant"))
 
 
-def text_value(doc: Column, key: str) -> Column:
+def text_value(doc: Column, key: str, record: Column) -> Column:
     """Value of ``key`` (exact case) as text: strings as is, numbers and
-    booleans as their JSON text, absent or null as NULL."""
-    return F.try_variant_get(doc, f"$.{key}", "string")
+    booleans as their JSON text, absent or null as NULL.
+
+    A parsed number has lost its spelling (2.50, 1e2), so it is read from the
+    ``record`` where the key stands there once."""
+    value = F.try_variant_get(doc, f"$.{key}", "string")
+    number = rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
+    is_number = F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant")).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+    once = F.regexp_count(record, F.lit(rf'"{key}"\s*:')) == 1
+    return F.when(record.rlike(number) & once & is_number, F.regexp_extract(record, number, 1)).otherwise(value)
 
 
 def flag_value(doc: Column, key: str) -> tuple[Column, Column]:

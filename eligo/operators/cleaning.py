@@ -118,7 +118,7 @@ def clean_product_rules(landed: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 
 def _parse_documents(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
-    return drop_blank(landed, feed).select(
+    return landed.filter(F.col(feed.payload).isNotNull()).select(
         fjson.document(F.col("json_payload")).alias("doc"),
         *LINEAGE, *keep,
         F.col("json_payload").alias("record"),
@@ -129,14 +129,15 @@ def clean_kyc(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """KYC documents: five keys as text, completion date typed."""
     docs = _parse_documents(landed, feeds.KYC_RECORDS, keep)
     doc = F.col("doc")
-    customer = fjson.text_value(doc, "customer_id")
+    text = lambda key: fjson.text_value(doc, key, F.col("record"))
+    customer = text("customer_id")
     reason = _first_reason((doc.isNull(), "malformed"), (is_blank_key(customer), "blank_key"))
     return docs.select(
         customer.alias("customer_id"),
-        fjson.text_value(doc, "kyc_level").alias("kyc_level"),
-        parse.ymd_date(fjson.text_value(doc, "kyc_completed_on")).alias("kyc_completed_on"),
-        fjson.text_value(doc, "kyc_doc_type").alias("kyc_doc_type"),
-        fjson.text_value(doc, "kyc_doc_masked").alias("kyc_doc_masked"),
+        text("kyc_level").alias("kyc_level"),
+        parse.ymd_date(text("kyc_completed_on")).alias("kyc_completed_on"),
+        text("kyc_doc_type").alias("kyc_doc_type"),
+        text("kyc_doc_masked").alias("kyc_doc_masked"),
         *LINEAGE, *keep, "record", reason.alias("reject_reason"),
     )
 
@@ -145,7 +146,8 @@ def clean_watchlist(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Watchlist documents: strict flag, instant load time, '' kept apart from absent."""
     docs = _parse_documents(landed, feeds.WATCHLIST, keep)
     doc = F.col("doc")
-    customer = fjson.text_value(doc, "customer_id")
+    text = lambda key: fjson.text_value(doc, key, F.col("record"))
+    customer = text("customer_id")
     on_list, readable = fjson.flag_value(doc, "on_watchlist")
     reason = _first_reason(
         (doc.isNull(), "malformed"),
@@ -155,9 +157,9 @@ def clean_watchlist(landed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return docs.select(
         customer.alias("customer_id"),
         F.when(readable, on_list).alias("on_watchlist"),
-        fjson.text_value(doc, "watch_reason").alias("watch_reason"),
-        fjson.text_value(doc, "source").alias("source"),
-        parse.instant(fjson.text_value(doc, "loaded_at")).alias("loaded_at"),
+        text("watch_reason").alias("watch_reason"),
+        text("source").alias("source"),
+        parse.instant(text("loaded_at")).alias("loaded_at"),
         *LINEAGE, *keep, "record", reason.alias("reject_reason"),
     )
 
@@ -174,8 +176,8 @@ CLEANERS = {
 
 def clean(landed: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows of ``feed`` with ``record`` and ``reject_reason``; ``keep``
-    names extra landed columns to carry through."""
-    return CLEANERS[feed.name](landed, keep)
+    names extra landed columns to carry through.  Blank records are ignored."""
+    return CLEANERS[feed.name](drop_blank(landed, feed), keep)
 
 
 def public_columns(cleaned: DataFrame) -> DataFrame:

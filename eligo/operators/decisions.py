@@ -27,8 +27,8 @@ RISK_PRIORITY = ("HIGH", "CRITICAL", "MED", "LOW")
 # Defaults for gaps in a customer's profile.
 DEFAULT_KYC = "NONE"
 DEFAULT_RISK = "LOW"
-# Upper bound on distinct product families paired with every customer.
-MAX_FAMILIES = 10_000
+# Copies of the product families; each customer meets the families in one of them.
+FAMILY_COPIES = 64
 
 BRANCH_STATUS = {1: "REJECT", 2: "REJECT", 3: "REFER", 4: "REFER", 5: "REFER", 6: "APPROVE"}
 
@@ -143,18 +143,15 @@ def payload(include_family: bool = True) -> Column:
     return F.to_json(F.struct(*[F.col(k) for k in keys]))
 
 
-def family_list(rules: DataFrame, max_families: int = MAX_FAMILIES) -> Column:
-    """Distinct product families as one array value (a scalar subquery), with
-    its size checked so it can be shipped to every task."""
-    families = F.sort_array(F.collect_set("product_family"))
-    checked = F.when(F.size(families) <= max_families, families).otherwise(
-        F.raise_error(F.lit(f"more than {max_families} product families")))
-    return rules.select(checked.alias("families")).scalar()
-
-
 def pair_with_families(per_customer: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each row once per distinct product family of ``rules``."""
-    return per_customer.withColumn("product_family", F.explode(family_list(rules)))
+    """Each row once per distinct product family of ``rules``.
+
+    The families are copied, and a customer joins the copy its id points to: an
+    equi-join that spreads the customers whatever the number of families."""
+    families = rules.select("product_family").filter(F.col("product_family").isNotNull()).distinct() \
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.lit(FAMILY_COPIES - 1))))
+    copy = F.pmod(F.xxhash64("customer_id"), F.lit(FAMILY_COPIES)).cast("int")
+    return per_customer.withColumn("_copy", copy).join(families, "_copy").drop("_copy")
 
 
 def eligibility_matrix(customers: DataFrame, rules: DataFrame) -> DataFrame:

@@ -92,6 +92,33 @@ def build_dim_date(log: DataFrame) -> DataFrame:
         F.quarter("full_date").alias("quarter"))
 
 
+def _added(current: DataFrame, seen: DataFrame, natural: str, dim_id: str, key: str, attrs: dict) -> DataFrame:
+    known = current.filter(F.col(dim_id).isNotNull()).select(F.col(dim_id).alias(natural))
+    fresh = seen.join(known, natural, "left_anti")
+    start = current.agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar()
+    values = {key: F.col(key), dim_id: F.col(natural).alias(dim_id)} | attrs
+    return consecutive_keys(fresh, [natural], key, start=start).select(
+        *[values.get(c, F.lit(None).cast(current.schema[c].dataType).alias(c)) for c in current.columns])
+
+
+def new_members(log: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """For each of ``dims`` (dim_applicant, dim_policy, dim_rules), the members
+    of ``log`` it does not hold, keyed after its largest key in natural-key order."""
+    applicants = log.filter(F.col("raw_app_id").isNotNull()).groupBy("raw_app_id").agg(
+        F.min(F.struct("app_age", "app_income", "app_state")).alias("a"))
+    policies = log.filter(F.col("policy_code").isNotNull()).groupBy("policy_code").agg(
+        F.min("policy_title").alias("policy_name"))
+    rules = log.filter(F.col("rule_triggered").isNotNull()).select("rule_triggered").distinct()
+    return {
+        "dim_applicant": _added(dims["dim_applicant"], applicants, "raw_app_id", "applicant_id", "applicant_key", {
+            "age": F.col("a.app_age").alias("age"), "annual_income": F.col("a.app_income").alias("annual_income"),
+            "location_state": F.col("a.app_state").alias("location_state")}),
+        "dim_policy": _added(dims["dim_policy"], policies, "policy_code", "policy_id", "policy_key",
+                             {"policy_name": F.col("policy_name")}),
+        "dim_rules": _added(dims["dim_rules"], rules, "rule_triggered", "rule_name", "rule_key", {}),
+    }
+
+
 def resolve(log: DataFrame, applicants: DataFrame, policies: DataFrame, rules: DataFrame) -> DataFrame:
     """Log rows with the three surrogate keys (inner matches; NULL never
     matches; an id held twice by a dimension multiplies the row)."""

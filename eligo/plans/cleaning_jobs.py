@@ -7,8 +7,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eligo import feeds
+from eligo.operators import cleaning
 from eligo.operators.cleaning import public_columns
 from eligo.plans.silver import cleaned, validated
+from eligo.sources.tables import read_feed
 
 
 def clean_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,12 +35,12 @@ def clean_product_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_kyc(spark: SparkSession, folder: str) -> DataFrame:
     """KYC documents flattened to five columns; malformed and blank-key records marked."""
-    return public_columns(cleaned(spark, folder, feeds.KYC_RECORDS))
+    return public_columns(cleaning.clean_kyc(read_feed(spark, folder, feeds.KYC_RECORDS)))
 
 
 def clean_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Watchlist documents flattened with a strict flag and a tolerant load time."""
-    return public_columns(cleaned(spark, folder, feeds.WATCHLIST))
+    return public_columns(cleaning.clean_watchlist(read_feed(spark, folder, feeds.WATCHLIST)))
 
 
 def validated_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,8 @@ def maintain(spark: SparkSession, folder: str, feed: Feed, workdir: str | None =
     """Apply the feed's landed rows not yet processed to the validated table
     kept under ``workdir`` and return that table."""
     workdir = workdir or run_folder(spark, f"validated-{feed.name}")
-    silver_stream.run(spark, feed, folder, workdir, glob=f"{feed.table}.parquet")
+    # a pattern, so that a table may be one file or a folder of files
+    silver_stream.run(spark, feed, f"{folder}/{feed.table}.parque[t]", workdir)
     return silver_stream.read_table(spark, feed, workdir)
 
 

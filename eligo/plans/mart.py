@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from eligo.operators import mart
 from eligo.operators.keys import consecutive_keys
 from eligo.session import run_folder
-from eligo.sources.tables import read_spread, read_table
+from eligo.sources import fs
+from eligo.sources.tables import read_table
 
 LOG = "eligibility_log"
 LOADED_APPLICANTS = "applicant_dim_loaded"
@@ -20,7 +21,7 @@ DISTINCT_RSD = 0.01
 
 
 def _log(spark: SparkSession, folder: str) -> DataFrame:
-    return read_spread(spark, folder, LOG)
+    return read_table(spark, folder, LOG)
 
 
 def _dims(spark: SparkSession, folder: str):
@@ -149,19 +150,34 @@ def rule_trigger_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 
 
 def write_star_schema(spark: SparkSession, folder: str, target: str, load_id: str) -> dict[str, str]:
-    """Write the four dimensions, then the facts of ``load_id`` under
-    ``target``; re-running a load id replaces only that load's facts."""
+    """Bring the four dimensions under ``target`` up to date, then write the
+    facts of ``load_id``.
+
+    Dimensions only grow: a stored member keeps its key in every later load.
+    Fact ids continue after those of the other loads, and re-running a load id
+    replaces only that load's facts."""
     log, applicants, policies, rules = _dims(spark, folder)
     paths = {name: f"{target}/{name}" for name in
              ("dim_applicant", "dim_policy", "dim_rules", "dim_date", "fact_eligibility_results")}
-    applicants.write.mode("overwrite").parquet(paths["dim_applicant"])
-    policies.write.mode("overwrite").parquet(paths["dim_policy"])
-    rules.write.mode("overwrite").parquet(paths["dim_rules"])
-    mart.build_dim_date(log).write.mode("overwrite").parquet(paths["dim_date"])
-    a = spark.read.parquet(paths["dim_applicant"])
-    p = spark.read.parquet(paths["dim_policy"])
-    r = spark.read.parquet(paths["dim_rules"])
-    facts = mart.number_facts(mart.fact_rows(log, a, p, r))
+    first = {"dim_applicant": applicants, "dim_policy": policies, "dim_rules": rules, "dim_date": mart.build_dim_date(log)}
+    stored = {name: spark.read.parquet(paths[name]) for name in first if fs.exists(spark, f"{paths[name]}/_SUCCESS")}
+    for name, dim in first.items():
+        if name not in stored:
+            dim.write.mode("overwrite").parquet(paths[name])
+    held = {name: stored.get(name) or spark.read.parquet(paths[name]) for name in first}
+    if stored:
+        added = mart.new_members(log, held)
+        added["dim_date"] = first["dim_date"].join(held["dim_date"].select("date_key"), "date_key", "left_anti") \
+            .select(*held["dim_date"].columns)
+        for name in stored:
+            added[name].write.mode("append").parquet(paths[name])
+    a, p, r = (spark.read.parquet(paths[name]) for name in ("dim_applicant", "dim_policy", "dim_rules"))
+    start = F.lit(1)
+    if fs.exists(spark, paths["fact_eligibility_results"]):
+        others = spark.read.option("basePath", paths["fact_eligibility_results"]).schema("fact_id long, load_id string") \
+            .parquet(paths["fact_eligibility_results"]).filter(F.col("load_id") != load_id)
+        start = F.lit(others.agg(F.coalesce(F.max("fact_id"), F.lit(0)) + 1).first()[0])
+    facts = mart.number_facts(mart.fact_rows(log, a, p, r), start)
     facts.write.mode("overwrite").parquet(f"{paths['fact_eligibility_results']}/load_id={load_id}")
     return paths
 

@@ -166,8 +166,10 @@ CLEAN_CUSTOMERS = _clean_query("customer_master")
 CLEAN_CLAIMS = _clean_query("claims_history")
 CLEAN_REGIONS = _clean_query("region_mapping")
 CLEAN_PRODUCT_RULES = _clean_query("product_family_rules")
-CLEAN_KYC = _clean_query("kyc_records")
-CLEAN_WATCHLIST = _clean_query("watchlist")
+# Cleaning reports blank documents as malformed; the validated tables ignore them.
+_IGNORE_BLANK = r" AND NOT regexp_matches(json_payload, '^ *\r?$')"
+CLEAN_KYC = _clean_query("kyc_records").replace(_IGNORE_BLANK, "")
+CLEAN_WATCHLIST = _clean_query("watchlist").replace(_IGNORE_BLANK, "")
 
 SILVER_CUSTOMER_MASTER = f"{WITH_SILVER}\nSELECT * FROM silver_customer_master"
 SILVER_CLAIMS_HISTORY = f"{WITH_SILVER}\nSELECT * FROM silver_claims_history"

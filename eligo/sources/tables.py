@@ -7,37 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eligo.feeds import Feed
 
 
-# Largest scan (estimated bytes on disk) that may be reshuffled to spread it.
-SPREAD_MAX_BYTES = 1 << 30
-
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Spread a small scan that has fewer input splits than half the cores
-    (a table in one file and row group) so the parsing that follows runs in
-    parallel.  Anything larger than ``max_bytes`` is left as split: it
-    already has splits enough, and reshuffling it would cost more than it
-    saves."""
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-        splits = df.rdd.getNumPartitions()
-    except (AttributeError, ValueError):
-        # Sessions without plan statistics or RDD access read the scan as split.
-        return df
-    if size <= max_bytes and splits * 2 <= parallelism:
-        return df.repartition(parallelism)
-    return df
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table, spread over the cores when its scan is narrow."""
-    return spread(read_table(spark, folder, name))
-
-
 def read_feed(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
     """The landed rows of ``feed``: payload, file_name, ingestion_timestamp."""
-    return read_spread(spark, folder, feed.table)
+    return read_table(spark, folder, feed.table)

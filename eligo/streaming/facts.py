@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eligo.operators import mart
-from eligo.operators.keys import consecutive_keys
 from eligo.sources import fs, versioned
 
 LOG_SCHEMA = T.StructType([
@@ -36,46 +35,18 @@ def _empty(spark: SparkSession, columns: list[str], like: DataFrame) -> DataFram
     return spark.createDataFrame([], like.select(*columns).schema)
 
 
-def _add_members(current: DataFrame, seen: DataFrame, natural: str, dim_id: str, key: str,
-                 attrs: dict) -> DataFrame:
-    """``current`` plus the members of ``seen`` (a frame keyed by ``natural``)
-    it does not hold, keyed after its largest key in natural-key order."""
-    known = current.filter(F.col(dim_id).isNotNull()).select(F.col(dim_id).alias(natural))
-    fresh = seen.join(known, natural, "left_anti")
-    start = current.agg(F.coalesce(F.max(key), F.lit(0)) + 1).scalar()
-    keyed = consecutive_keys(fresh, [natural], key, start=start)
-    added = keyed.select(*[attrs[c] if c in attrs else F.lit(None).cast(current.schema[c].dataType).alias(c)
-                           for c in current.columns])
-    return current.unionByName(added)
-
-
 def apply_batch(batch: DataFrame, batch_id: int, root: str, seed_applicants: DataFrame) -> None:
     spark = batch.sparkSession
     log = batch.cache()
     try:
-        dims = {}
-        applicants = versioned.read_latest(spark, f"{root}/dim_applicant", below=batch_id) \
-            or seed_applicants.select(*mart.APPLICANT_COLUMNS)
-        seen = log.filter(F.col("raw_app_id").isNotNull()).groupBy("raw_app_id").agg(
-            F.min(F.struct("app_age", "app_income", "app_state")).alias("a"))
-        dims["dim_applicant"] = _add_members(applicants, seen, "raw_app_id", "applicant_id", "applicant_key", {
-            "applicant_key": F.col("applicant_key"), "applicant_id": F.col("raw_app_id").alias("applicant_id"),
-            "age": F.col("a.app_age").alias("age"), "annual_income": F.col("a.app_income").alias("annual_income"),
-            "location_state": F.col("a.app_state").alias("location_state")})
-        template = mart.load_dim_policy(log.limit(0))
-        policies = versioned.read_latest(spark, f"{root}/dim_policy", below=batch_id) \
-            or _empty(spark, mart.POLICY_COLUMNS, template)
-        seen = log.filter(F.col("policy_code").isNotNull()).groupBy("policy_code").agg(
-            F.min("policy_title").alias("policy_name"))
-        dims["dim_policy"] = _add_members(policies, seen, "policy_code", "policy_id", "policy_key", {
-            "policy_key": F.col("policy_key"), "policy_id": F.col("policy_code").alias("policy_id"),
-            "policy_name": F.col("policy_name")})
-        template = mart.load_dim_rules(log.limit(0))
-        rules = versioned.read_latest(spark, f"{root}/dim_rules", below=batch_id) \
-            or _empty(spark, mart.RULE_COLUMNS, template)
-        seen = log.filter(F.col("rule_triggered").isNotNull()).select("rule_triggered").distinct()
-        dims["dim_rules"] = _add_members(rules, seen, "rule_triggered", "rule_name", "rule_key", {
-            "rule_key": F.col("rule_key"), "rule_name": F.col("rule_triggered").alias("rule_name")})
+        stored = {name: versioned.read_latest(spark, f"{root}/{name}", below=batch_id)
+                  for name in ("dim_applicant", "dim_policy", "dim_rules")}
+        held = {
+            "dim_applicant": stored["dim_applicant"] or seed_applicants.select(*mart.APPLICANT_COLUMNS),
+            "dim_policy": stored["dim_policy"] or _empty(spark, mart.POLICY_COLUMNS, mart.load_dim_policy(log.limit(0))),
+            "dim_rules": stored["dim_rules"] or _empty(spark, mart.RULE_COLUMNS, mart.load_dim_rules(log.limit(0))),
+        }
+        dims = {name: held[name].unionByName(added) for name, added in mart.new_members(log, held).items()}
         for name, dim in dims.items():
             versioned.commit(dim, f"{root}/{name}", batch_id)
         stored = {name: versioned.read_latest(spark, f"{root}/{name}") for name in dims}
