@@ -29,6 +29,8 @@ from eligo.llm.words import Words, hash_runs, mix, slices, text_bytes
 VOCABULARY_FILE = "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 16
 SHORT_RUN = 48            # longer runs are split one by one
+RUNS_AT_ONCE = 2048       # short runs split together
+KEPT_RUNS = 1_000_000     # runs whose ids a worker keeps
 NEVER = -(1 << 50)
 
 _workers: dict[str, Pieces] = {}
@@ -72,7 +74,7 @@ class Pieces:
         for i in normal:
             raw = np.frombuffer(self.surface[i], np.uint8)
             self.joined[raw[:-1], raw[1:]] = True
-        self.words = WordIds(self.split)
+        self.words = WordIds(self.split, KEPT_RUNS)
 
     def _hash(self, raw: bytes) -> int:
         return int(mix(np.array([(self.values[np.frombuffer(raw, np.uint8)] * self.up[: len(raw)]).sum()]))[0])
@@ -162,7 +164,7 @@ class Pieces:
         at = 0
         while at < len(runs):
             stop = at
-            while stop < len(runs) and stop - at < 8192 and len(runs[stop]) <= SHORT_RUN:
+            while stop < len(runs) and stop - at < RUNS_AT_ONCE and len(runs[stop]) <= SHORT_RUN:
                 stop += 1
             if stop > at:
                 ends = np.cumsum([len(run) for run in runs[at:stop]])
@@ -263,7 +265,7 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(file)
         for batch in batches:
-            for part in slices(batch, "data", 1 << 21):
+            for part in slices(batch, "data"):
                 data, bounds = text_bytes(part.column("data").cast(pa.large_string()))
                 ids, cuts = pieces.encode(data, bounds)
                 again = pieces.decode(ids)

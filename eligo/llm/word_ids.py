@@ -9,37 +9,39 @@ import numpy as np
 from eligo.llm.words import Words
 
 KEPT_WORDS = 1_400_000  # beyond that the store starts anew, so that its memory is bounded
-_SLOTS = 1 << 22
 
 
 class Places:
     """A hash table from 64-bit keys to small numbers, read and filled by whole arrays."""
 
-    def __init__(self) -> None:
-        self.keys, self.values, self.count = np.zeros(_SLOTS, np.uint64), np.full(_SLOTS, -1, np.int32), 0
+    def __init__(self, most: int) -> None:
+        """``most``: keys it has to hold; at least half of its slots stay free."""
+        bits = (2 * most - 1).bit_length()
+        self.shift, self.slots, self.count = np.uint64(64 - bits), 1 << bits, 0
+        self.keys, self.values = np.zeros(self.slots, np.uint64), np.full(self.slots, -1, np.int32)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The number of each key, or -1."""
         found = np.full(len(keys), -1, np.int32)
-        open_, slots = np.arange(len(keys)), (keys >> np.uint64(42)).astype(np.int64)
+        open_, slots = np.arange(len(keys)), (keys >> self.shift).astype(np.int64)
         while len(open_):
             values = self.values[slots]
             hit = (values >= 0) & (self.keys[slots] == keys[open_])
             found[open_[hit]] = values[hit]
             further = (values >= 0) & ~hit
-            open_, slots = open_[further], (slots[further] + 1) % _SLOTS
+            open_, slots = open_[further], (slots[further] + 1) % self.slots
         return found
 
     def add(self, keys: np.ndarray) -> None:
         """Number distinct new keys on from those there are."""
         numbers = np.arange(self.count, self.count + len(keys), dtype=np.int32)
-        slots = (keys >> np.uint64(42)).astype(np.int64)
+        slots = (keys >> self.shift).astype(np.int64)
         self.count += len(keys)
         while len(keys):
             free = self.values[slots] < 0
             self.values[slots[free]], self.keys[slots[free]] = numbers[free], keys[free]
             placed = self.values[slots] == numbers  # of several keys for one slot, one got it
-            keys, numbers, slots = keys[~placed], numbers[~placed], (slots[~placed] + 1) % _SLOTS
+            keys, numbers, slots = keys[~placed], numbers[~placed], (slots[~placed] + 1) % self.slots
 
 
 def flattened(found: Sequence[Sequence[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -52,14 +54,15 @@ class WordIds:
     """Keeps the ids that ``encode`` gives to words, and puts texts together from them.
 
     ``encode`` returns how many ids each word has, and all ids in one array.
+    ``kept``: words after which the store starts anew.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]]):
-        self.encode = encode
-        self.clear()
+    def __init__(self, encode: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], kept: int = KEPT_WORDS):
+        self.encode, self.kept = encode, kept
+        self.clear(kept)
 
-    def clear(self) -> None:
-        self.places = Places()
+    def clear(self, most: int) -> None:
+        self.places = Places(most)
         self.lengths, self.starts = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
         self.ids, self.used = np.zeros(1 << 18, np.int32), 0
 
@@ -80,8 +83,8 @@ class WordIds:
     def assemble(self, words: Words, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the texts' bounds in them; ``end`` closes each text if given."""
         keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if self.places.count + len(keys) > KEPT_WORDS:
-            self.clear()
+        if self.places.count + len(keys) > self.kept:
+            self.clear(max(self.kept, len(keys)))  # one very long text may hold more words than are kept
         places = self.places.get(keys)
         new = np.flatnonzero(places < 0)
         if len(new):
