@@ -25,6 +25,7 @@ from eligo.session import run_folder
 
 END_ID = 2                 # stands after each document
 SLICE_BYTES = 4 << 20
+JOINED_WORDS = 256
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 _MARKS = np.isin(np.arange(256), list(b".,;:!?"))
@@ -39,8 +40,33 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(file)
-        self.words = WordIds(lambda words: flattened([e.ids for e in self.tokenizer.encode_batch(
-            [w.decode() for w in words], add_special_tokens=False)]))
+        size = self.tokenizer.get_vocab_size()
+        self.closes = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)], bool)
+        self.words = WordIds(self.encode_words)
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flattened([e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)])
+
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """How many ids each word has, and all ids.
+
+        A word of letters has one id that closes a word, its last.  Such words
+        are encoded many to a text and cut apart there; should the closing ids
+        not match the words one to one, every word is encoded by itself.
+        """
+        texts = [w.decode() for w in words]
+        letters = np.array([t.isalpha() for t in texts], bool)
+        joined = [texts[i] for i in np.flatnonzero(letters)]
+        _, ids = self._ids([" ".join(joined[i: i + JOINED_WORDS]) for i in range(0, len(joined), JOINED_WORDS)])
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        if len(ends) != len(joined) or (len(ends) and ends[-1] != len(ids)):
+            return self._ids(texts)
+        others, more = self._ids([texts[i] for i in np.flatnonzero(~letters)])
+        lengths = np.zeros(len(texts), np.int64)
+        lengths[letters], lengths[~letters] = np.diff(ends, prepend=0), others
+        flat, from_letters = np.empty(int(lengths.sum()), np.int32), np.repeat(letters, lengths)
+        flat[from_letters], flat[~from_letters] = ids, more
+        return lengths, flat
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each closed by END_ID, and the bounds of the texts in them."""
