@@ -82,22 +82,24 @@ class WordIds:
 
     def assemble(self, words: Words, end: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the texts' bounds in them; ``end`` closes each text if given."""
-        keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+        hashes = words.hashes
+        places = self.places.get(hashes)
+        new = np.flatnonzero(places < 0)
+        keys, first, inverse = np.unique(hashes[new], return_index=True, return_inverse=True)
         if self.places.count + len(keys) > self.kept:
+            new = np.arange(len(hashes))
+            keys, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
             self.clear(max(self.kept, len(keys)))  # one very long text may hold more words than are kept
-        places = self.places.get(keys)
-        new = np.flatnonzero(places < 0)
-        if len(new):
-            raw = words.data.tobytes()
-            spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
-            base = self.places.count
-            self.learn(keys[new], [raw[a:b] for a, b in spans])
-            places[new] = np.arange(base, base + len(new))
+        if len(keys):
+            raw, base, first = words.data.tobytes(), self.places.count, new[first]
+            spans = zip(words.starts[first].tolist(), words.ends[first].tolist())
+            self.learn(keys, [raw[a:b] for a, b in spans])
+            places[new] = base + inverse
         count, rows = len(words.hashes), len(words.first) - 1
         closers = int(end is not None)
         lengths, sources = np.ones(count + closers * rows, np.int64), np.zeros(count + closers * rows, np.int64)
         spots = np.arange(count) + closers * np.repeat(np.arange(rows), np.diff(words.first))
-        lengths[spots], sources[spots] = self.lengths[places[inverse]], self.starts[places[inverse]]
+        lengths[spots], sources[spots] = self.lengths[places], self.starts[places]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         take = np.arange(ends[-1]) + np.repeat(sources - ends[:-1], lengths)
         ids = self.ids[take]
