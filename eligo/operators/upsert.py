@@ -57,6 +57,23 @@ def latest_versions(rows: DataFrame, keys: Sequence[str], values: Sequence[str],
     )
 
 
+def combine(states: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One validated row per key from the rows that several batches gave it:
+    the values of the greatest ``_version``, file and time of the first load run.
+    The order of the batches, and a batch read twice, make no difference."""
+    first = F.struct((-_micros("validated_timestamp")).alias("t"), "file_name")
+    return (
+        states.groupBy(*keys)
+        .agg(
+            F.max_by(F.struct(*values), VERSION).alias("_v"),
+            F.max_by("file_name", first).alias("file_name"),
+            F.min("validated_timestamp").alias("validated_timestamp"),
+            F.max(VERSION).alias(VERSION),
+        )
+        .select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values], "file_name", "validated_timestamp", VERSION)
+    )
+
+
 def merge(target: DataFrame, changes: DataFrame, keys: Sequence[str], values: Sequence[str],
           insert_only: Sequence[str] = ()) -> DataFrame:
     """Upsert ``changes`` into ``target`` by ``keys``.

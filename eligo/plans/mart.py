@@ -25,9 +25,14 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _dims(spark: SparkSession, folder: str):
+    """The log and its dimensions.  Policies and rules are written first: Spark then
+    knows their size before it plans a join, and does not shuffle the log for small ones."""
     log = _log(spark, folder)
     applicants = mart.load_dim_applicant(log, read_table(spark, folder, LOADED_APPLICANTS))
-    return log, applicants, mart.load_dim_policy(log), mart.load_dim_rules(log)
+    work = run_folder(spark, "dimensions")
+    mart.load_dim_policy(log).write.parquet(f"{work}/policies")
+    mart.load_dim_rules(log).write.parquet(f"{work}/rules")
+    return log, applicants, spark.read.parquet(f"{work}/policies"), spark.read.parquet(f"{work}/rules")
 
 
 def load_dim_applicant(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,3 +30,8 @@ def test_time_filter_reaches_scan(spark):
 def test_log_scan_reads_only_needed_columns(spark):
     plan = physical(mart.rule_trigger_top_k(spark, folder("sf0.001")))
     assert "ReadSchema: struct<policy_code:string,rule_triggered:string,eligibility_status:string>" in plan
+
+
+def test_small_dimensions_do_not_shuffle_the_log(spark):
+    plan = physical(mart.resolve_surrogate_keys(spark, folder("sf0.01")))
+    assert "hashpartitioning(policy_code" not in plan and plan.count("BroadcastHashJoin") >= 2

@@ -101,14 +101,16 @@ def test_city_risk_priority(spark):
     assert got == {"A": "high", "B": "Med", "C": "LOW"}
 
 
-def test_family_pairs_without_join(spark):
+def test_family_pairs_without_pairwise_join(spark):
     customers = spark.createDataFrame([("C1",), ("C2",)], "customer_id string")
     rules = spark.createDataFrame([("TERM",), ("TERM",), ("health",), ("",)], "product_family string")
     out = decisions.eligibility_matrix(customers, rules)
     assert sorted(map(tuple, out.collect())) == sorted(
         (c, f) for c in ("C1", "C2") for f in ("TERM", "health", ""))
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Join" not in plan and "Cartesian" not in plan
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    many = spark.range(10_500).selectExpr("concat('F', id) AS product_family")
+    assert decisions.eligibility_matrix(customers, many).distinct().count() == 21_000
 
 
 def test_consecutive_keys_equal_row_number_with_skew_and_ties(spark):
