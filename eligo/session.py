@@ -41,12 +41,15 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh local folder is
-    made and registered as the session's checkpoint folder.
+    When a local session names none, a fresh local folder is made and registered
+    as its checkpoint folder.  On a cluster that is an error: executors would
+    write to disks of their own.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if sc.master != "local" and not sc.master.startswith("local["):
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="eligo-")
         sc.setCheckpointDir(root)
     return root.rstrip("/")
