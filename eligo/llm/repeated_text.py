@@ -1,9 +1,11 @@
-"""Passages that repeat across documents, found by content-defined chunks.
-
-A gear hash rolls over each text, and a chunk ends wherever the hash of the
-last bytes has a given form.  The ends depend on the text around them only, so
-a passage is cut alike wherever it stands, whatever was inserted before it.
-Chunks with equal digests are copies; neighbouring copies make up a passage.
+"""Passages that repeat across documents, found by their runs of words.
+
+A passage is a run of more than PASSAGE_WORDS words that another document has
+too, white space aside.  So every stretch of that length is looked up by its
+hash.  To look up few of them, each stretch is first known by its key, the
+smallest hash of the shorter runs in it: equal stretches have equal keys, and
+neighbouring stretches mostly share theirs.  Only stretches whose key stands in
+several documents are compared themselves.
 """
 
 from __future__ import annotations
@@ -15,89 +17,122 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eligo.llm.words import NOT_SPACE, hash_runs, slices, text_bytes
+from eligo.llm.words import Words, find_words, hash_windows, slices
+from eligo.session import run_folder
 
-CHUNK_BITS = 5        # a chunk has 32 bytes on average
-LONGEST_CHUNK = 256
-PASSAGE_WORDS = 50    # a passage counts when it has more words
-SURE_WORDS = 20       # words that whole chunks must hold; its first and last chunk may be cut
+PASSAGE_WORDS = 50              # a passage counts when it has more words
+STRETCH = PASSAGE_WORDS + 1     # words of the shortest passage
+KEY_WORDS = 26                  # words of the runs that give a stretch its key
 
-_GEAR = np.random.default_rng(5).integers(0, 2**32, 256, dtype=np.uint32)
 
+def whole_stretches(words: Words) -> np.ndarray:
+    """The first word of each stretch that lies in one text."""
+    at = np.arange(max(len(words.hashes) - STRETCH + 1, 0))
+    text_end = np.repeat(words.first[1:], np.diff(words.first))[: len(at)]
+    return at[at + STRETCH <= text_end]
 
-def chunk_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The first byte of each chunk of the texts; every text starts one."""
-    rolled = _GEAR[data]
-    for reach in (1, 2, 4, 8):  # sums the last 16 bytes, each shifted by its distance
-        rolled[reach:] += rolled[:-reach] << np.uint32(reach)
-    closes = (rolled >> np.uint32(15)) & np.uint32((1 << CHUNK_BITS) - 1) == 0
-    opens = np.zeros(len(data) + 1, bool)
-    opens[1:] = closes
-    for distance in range(15):  # the hash has to see 16 bytes of its own text
-        early = bounds[:-1] + distance + 1
-        opens[early[early <= len(data)]] = False
-    opens[bounds[:-1][np.diff(bounds) > 0]] = True
-    starts = np.flatnonzero(opens[:-1])
-    sizes = np.diff(np.concatenate([starts, [len(data)]]))
-    parts = (sizes - 1) // LONGEST_CHUNK + 1
-    return np.repeat(starts, parts) + LONGEST_CHUNK * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
 
+def stretch_keys(hashes: np.ndarray) -> np.ndarray:
+    """The smallest hash of KEY_WORDS neighbouring words in each stretch."""
+    least, reach, runs = hash_windows(hashes, KEY_WORDS), 1, STRETCH - KEY_WORDS + 1
+    while reach < runs:
+        step = min(reach, runs - reach)
+        least = np.minimum(least[:-step], least[step:])
+        reach += step
+    return least
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """``digest, doc_id, no, start, end, words, before, after`` for each chunk.
 
-    ``start`` and ``end`` count characters, ``words`` the words that begin in
-    the chunk, ``before`` and ``after`` those of its neighbours.
-    """
+def keyed_stretches(docs: DataFrame) -> DataFrame:
+    """``key, doc_id, at, many``: neighbouring stretches with one key, from word ``at`` of the text on."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                data, bounds = text_bytes(part.column("text"))
-                if not len(data):
+                words = find_words(part.column("text"), fold_case=False)
+                at = whole_stretches(words)
+                if not len(at):
                     continue
-                starts = chunk_starts(data, bounds)
-                first = np.searchsorted(starts, bounds)
-                row = np.repeat(np.arange(len(part)), np.diff(first))
-                word = NOT_SPACE[data]
-                word[1:] &= ~word[:-1]
-                words = np.add.reduceat(word.astype(np.int32), starts)
-                characters = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-                ends = np.concatenate([starts[1:], [len(data)]])
-                same = row[1:] == row[:-1]
-                before, after = np.zeros(len(starts), np.int32), np.zeros(len(starts), np.int32)
-                before[1:], after[:-1] = np.where(same, words[:-1], 0), np.where(same, words[1:], 0)
+                row = np.searchsorted(words.first, at, "right") - 1
+                keys = stretch_keys(words.hashes)[at]
+                opens = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (row[1:] != row[:-1])]))
+                yield pa.record_batch({
+                    "key": pa.array(keys[opens].view(np.int64)),
+                    "doc_id": pa.array(np.asarray(part.column("doc_id").cast(pa.int64()))[row[opens]]),
+                    "at": pa.array((at - words.first[row])[opens].astype(np.int32)),
+                    "many": pa.array(np.diff(np.append(opens, len(at))).astype(np.int32))})
+
+    return docs.select("doc_id", "text").mapInArrow(run, "key long, doc_id long, at int, many int")
+
+
+def hashed_stretches(docs: DataFrame) -> DataFrame:
+    """``hash, doc_id, at, start, end`` for each stretch in ``near``, an array of ``at`` and ``many``;
+    ``start`` and ``end`` count characters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = find_words(part.column("text"), fold_case=False)
+                near = part.column("near")
+                runs = near.flatten()
+                row = np.repeat(np.arange(len(part)), np.asarray(near.value_lengths()))
+                begin, many = words.first[row] + np.asarray(runs.field("at")), np.asarray(runs.field("many"))
+                at = np.repeat(begin - np.cumsum(many) + many, many) + np.arange(many.sum())
+                row = np.repeat(row, many)
+                characters = np.concatenate([[0], np.cumsum((words.data & 0xC0) != 0x80)])
+                before = characters[words.bounds[row]]
                 yield pa.record_batch({
-                    "digest": pa.array(hash_runs(data, starts).view(np.int64)),
+                    "hash": pa.array(hash_windows(words.hashes, STRETCH)[at].view(np.int64)),
                     "doc_id": pa.array(np.asarray(part.column("doc_id").cast(pa.int64()))[row]),
-                    "no": pa.array((np.arange(len(starts)) - first[row]).astype(np.int32)),
-                    "start": pa.array((characters[starts] - characters[bounds[row]]).astype(np.int32)),
-                    "end": pa.array((characters[ends] - characters[bounds[row]]).astype(np.int32)),
-                    "words": pa.array(words.astype(np.int32)), "before": pa.array(before), "after": pa.array(after)})
+                    "at": pa.array((at - words.first[row]).astype(np.int32)),
+                    "start": pa.array((characters[words.starts[at]] - before).astype(np.int32)),
+                    "end": pa.array((characters[words.ends[at + STRETCH - 1]] - before).astype(np.int32))})
+
+    return docs.select("doc_id", "text", "near").mapInArrow(run, "hash long, doc_id long, at int, start int, end int")
+
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "digest long, doc_id long, no int, start int, end int, words int, before int, after int")
+def in_several(rows: DataFrame, by: str) -> DataFrame:
+    """``rows`` whose value of ``by`` several documents have, with the smallest of their ids as ``holder``."""
+    # one row per value after partial counts, so that a frequent one is no single task's work
+    shared = rows.groupBy(by).agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where("holder < last")
+    return rows.join(shared.select(by, "holder"), by)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, start, end, words, first``: passages that other documents have too.
 
-    ``first`` marks the copy in the smallest ``doc_id``, which deduplication
-    keeps.  The passage may reach into the chunks beside the copied ones; two thirds
-    of their words are counted to it when its length is judged.  Null and empty texts have no passages; other columns are ignored.
+    Words in a stretch that a document with a smaller ``doc_id`` has are a later
+    copy, which deduplication removes; the others are ``first``.  So a passage
+    that is in part a later copy comes in several spans, and spans never overlap.
+    Null and empty texts have no passages; other columns are ignored.
     """
-    cut = chunks(docs)
-    # one row per digest after partial counts; only digests of several documents go on
-    copied = (cut.groupBy("digest").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last"))
-              .where("holder < last").select("digest", "holder"))
-    in_text = Window.partitionBy("doc_id").orderBy("no")
-    return (cut.join(copied, "digest")
-            .withColumn("first", F.col("doc_id") == F.col("holder"))
-            .withColumn("run", F.col("no") - F.row_number().over(in_text))
-            .groupBy("doc_id", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 (F.min_by("before", "no") + F.max_by("after", "no")).alias("beside"), F.bool_and("first").alias("first"))
-            .where((F.col("words") >= SURE_WORDS) & (F.col("words") + F.col("beside") * 2 / 3 >= PASSAGE_WORDS))
+    spark = docs.sparkSession
+    folder = run_folder(spark, "repeats")
+    near = (in_several(keyed_stretches(docs), "key").groupBy("doc_id")
+            .agg(F.collect_list(F.struct("at", "many")).alias("near")))
+    hashed_stretches(docs.select("doc_id", "text").join(near, "doc_id")).write.parquet(f"{folder}/stretches")
+    found = in_several(spark.read.parquet(f"{folder}/stretches"), "hash").withColumn("first", F.col("doc_id") == F.col("holder"))
+
+    alike = Window.partitionBy("doc_id", "first").orderBy("at")
+    runs = (found.withColumn("run", F.col("at") - F.row_number().over(alike)).groupBy("doc_id", "first", "run")
+            .agg(F.min("at").alias("from"), (F.max("at") + STRETCH).alias("to"), F.min("start").alias("start"), F.max("end").alias("end")))
+    # first copies end where later ones begin
+    in_text = Window.partitionBy("doc_id")
+    earlier = in_text.orderBy("from").rowsBetween(Window.unboundedPreceding, -1)
+    following = in_text.orderBy(F.desc("from")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def clipped(begin: str, stop: str) -> dict:
+        removed_to = F.max(F.when(~F.col("first"), F.col(stop))).over(earlier)
+        removed_from = F.min(F.when(~F.col("first"), F.col(begin))).over(following)
+        return {begin: F.when(F.col("first"), F.greatest(begin, removed_to)).otherwise(F.col(begin)),
+                stop: F.when(F.col("first"), F.least(stop, removed_from)).otherwise(F.col(stop))}
+
+    ordered = in_text.orderBy("from", "to")
+    apart = (F.col("first") != F.lag("first").over(ordered)) | (F.col("from") >= F.lag("to").over(ordered))
+    return (runs.withColumns(clipped("from", "to") | clipped("start", "end")).where("from < to")
+            .withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
+            .withColumn("span", F.sum("apart").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "span", "first")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), (F.max("to") - F.min("from")).alias("words"))
             .select("doc_id", "start", "end", "words", "first"))
 
 

@@ -48,6 +48,15 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """One hash for each run of ``size`` neighbouring members of ``hashes``."""
+    if len(hashes) < size:
+        return np.zeros(0, np.uint64)
+    up, down = _weights(len(hashes))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)])])
+    return mix((sums[size:] - sums[:-size]) * down[: len(hashes) - size + 1])
+
+
 @dataclass
 class Words:
     """Words of a slice of texts, in text order."""

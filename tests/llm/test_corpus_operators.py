@@ -88,6 +88,18 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert all(left[i] == text for i, text in rows if i not in got)
 
 
+def test_first_copy_of_a_passage_stays_though_its_phrases_are_common(spark):
+    rng = random.Random(3)
+    passage = sentence(rng, 90).split()
+    rows = [(i, f"{sentence(rng, 60)} {' '.join(passage[9 * i: 9 * i + 12])} {sentence(rng, 60)}") for i in range(10)]
+    rows += [(20 + i, f"{sentence(rng, 30)} {' '.join(passage)} {sentence(rng, 30)}") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: [(s.words, s.first) for s in r.spans] for r in repeated_text.documents_with_repeats(docs).collect()}
+    assert got == {20: [(90, True)], 21: [(90, False)], 22: [(90, False)]}
+    left = {r.doc_id: r.text for r in repeated_text.without_repeats(docs).collect()}
+    assert left[20] == dict(rows)[20] and not {*passage} & {*left[21].split(), *left[22].split()}
+
+
 def test_blocks_of_broken_pages():
     page = ("<title>no</title><script>var x='</p>';</script><div class='a b'><p>One &amp; <b>two<br>three<p>Four</div>"
             "<!-- hidden --><ul><li>Five<li>Six &eacute</ul>tail <p clas")
