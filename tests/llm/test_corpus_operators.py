@@ -100,6 +100,30 @@ def test_first_copy_of_a_passage_stays_though_its_phrases_are_common(spark):
     assert left[20] == dict(rows)[20] and not {*passage} & {*left[21].split(), *left[22].split()}
 
 
+def test_passages_are_those_of_over_fifty_shared_words(spark):
+    rng = random.Random(6)
+    shared = [sentence(rng, n).split() for n in (40, 50, 51, 52, 60, 75, 130)]
+    texts = [" ".join(w for _ in range(3) for w in sentence(rng, rng.randint(0, 30)).split() + rng.choice(shared)[rng.randint(0, 3):]) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    holders = {}
+    for i, text in enumerate(texts):
+        words = text.split()
+        for at in range(len(words) - 50):
+            holders.setdefault(tuple(words[at: at + 51]), set()).add(i)
+    want = {}
+    for i, text in enumerate(texts):
+        words, repeated, later = text.split(), set(), set()
+        for at in range(len(words) - 50):
+            found = holders[tuple(words[at: at + 51])]
+            repeated |= set(range(at, at + 51)) if len(found) > 1 else set()
+            later |= set(range(at, at + 51)) if min(found) < i else set()
+        if repeated:
+            want[i] = (len(repeated), len(later), [words[k] for k in sorted(later)])
+    got = {r.doc_id: (r.repeated_words, r.removed_words, [w for s in r.spans if not s.first for w in texts[r.doc_id][s.start: s.end].split()])
+           for r in repeated_text.documents_with_repeats(docs).collect()}
+    assert got == want
+
+
 def test_blocks_of_broken_pages():
     page = ("<title>no</title><script>var x='</p>';</script><div class='a b'><p>One &amp; <b>two<br>three<p>Four</div>"
             "<!-- hidden --><ul><li>Five<li>Six &eacute</ul>tail <p clas")
