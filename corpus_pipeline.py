@@ -41,11 +41,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat or leave out documents so that the sources reach their target weights.
 
-    A document comes as often as the mix takes its words, to the nearest whole
-    number; copies keep its ``doc_id``.
+    A document comes once for each time that the mix takes all its words.  What
+    the mix takes beyond that, as a share of the document, is the chance of one
+    more copy, so that long documents weigh as much as in the mix.  The chance is
+    drawn from the ``doc_id``, which copies keep.
     """
+    one_more = F.pmod(F.xxhash64("doc_id", F.lit(48)), "size") < F.col("taken") % F.col("size")
     times = (mixing.mix(docs).where("taken > 0")
-             .select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times")).where("times > 0"))
+             .select("doc_id", (F.floor(F.col("taken") / F.col("size")) + one_more.cast("int")).cast("int").alias("times")).where("times > 0"))
     return docs.join(times, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "times"))).select(*docs.columns)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from eligo.llm import block_labeller, mixing, near_duplicates, page_text, repeated_text
 from eligo.llm.components import components
 from eligo.llm.page_blocks import blocks
@@ -74,6 +75,15 @@ def test_mix_meets_targets_and_bounds(spark):
     assert mixing.mix(docs.where("doc_id < 0")).count() == 0
 
 
+def test_mixed_documents_meet_targets_with_long_texts(spark):
+    rng = random.Random(9)
+    rows = [(i, "word " * rng.randint(1500, 4000), s) for i, s in enumerate("abc" * 300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    targets = {r.source: r.target for r in mixing.mix(docs).select("source", "target").distinct().collect()}
+    given = dict(corpus_pipeline.mix_sources(spark, docs, "").groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " ")))).collect())
+    assert given == {s: pytest.approx(target, rel=0.15) for s, target in targets.items()}
+
+
 def test_repeated_passages_are_found_and_cut(spark):
     rng = random.Random(2)
     passage = sentence(rng, 90)
