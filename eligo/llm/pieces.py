@@ -1,20 +1,14 @@
-"""SentencePiece encoding and decoding by a max-plus scan.
+"""SentencePiece encoding and decoding, with each stretch of text encoded once.
 
-The encoding of a text is its best path: the split into vocabulary pieces with
-the greatest sum of scores.  A long text is cut into chunks.  Pieces can reach
-over a cut, so a chunk's effect is a matrix: the best score for each offset at
-which the path may enter it and each overhang with which it may leave.  Such
-matrices combine associatively (maximum for plus, plus for times), which fixes
-every chunk's entry and exit; the chunks are then split independently.
-
-Where two neighbouring bytes stand together in no piece, every path has a
-boundary.  Such places cut a text into short runs.  A run is split once per
-worker, and only the first and the last run of a chunk depend on its neighbours.
+Where two neighbouring bytes stand together in no piece, no piece reaches over
+the place between them, whatever the text around.  Such places cut a text into
+short runs whose ids do not depend on each other.  So a worker lets the model
+encode each distinct run once, and very long texts are cut at such places into
+chunks for several tasks; the ids are those of the whole text.
 """
 
 from __future__ import annotations
 
-import math
 import os
 from collections.abc import Iterator
 
@@ -23,170 +17,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eligo.llm.word_ids import WordIds
-from eligo.llm.words import Words, hash_runs, mix, slices, text_bytes
+from eligo.llm.word_ids import WordIds, flattened
+from eligo.llm.words import Words, hash_runs, slices, text_bytes
 
 VOCABULARY_FILE = "piece_bpe_32k.model"
 CHUNK_BYTES = 1 << 16
-SHORT_RUN = 48            # longer runs are split one by one
-RUNS_AT_ONCE = 2048       # short runs split together
+RUNS_AT_ONCE = 2048       # runs encoded together
 KEPT_RUNS = 1_000_000     # runs whose ids a worker keeps
-NEVER = -(1 << 50)
+
+#: Settings that end a model file: no space is put before a text, and none is taken from it.
+_AS_IT_STANDS = b"\x1a\x04\x18\x00\x20\x00"
+_SPACE_MARK = "▁".encode()  # what a model has for a space; in a text it counts as one
 
 _workers: dict[str, Pieces] = {}
 
 
 class Pieces:
-    """A SentencePiece vocabulary with one integer score for each piece.
-
-    A vocabulary of merges has ranks in place of probabilities; by Zipf's law
-    the piece of rank r then counts as having a probability in proportion to 1/r.
-    """
+    """A SentencePiece model that encodes texts run by run."""
 
     def __init__(self, file: str):
         import sentencepiece
 
-        model = sentencepiece.SentencePieceProcessor(model_file=file)
+        with open(file, "rb") as stored:
+            self.model = model = sentencepiece.SentencePieceProcessor(model_proto=stored.read() + _AS_IT_STANDS)
         size = model.get_piece_size()
-        special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)]
-        self.surface = [b"" if special[i] else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
-                        else model.id_to_piece(i).replace("▁", " ").encode() for i in range(size)]
-        self.byte_ids = np.array([model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
-        normal = [i for i in range(size) if not special[i] and not model.is_byte(i)]
-        ranked = min(model.get_score(i) for i in normal) < -1000
-        self.scores = np.full(size, NEVER, np.int64)
-        for rank, i in enumerate(normal):
-            self.scores[i] = -round(10_000 * math.log(rank + 2)) if ranked else round(10_000 * model.get_score(i))
-        self.unknown = int(self.scores[normal].min()) - 100_000
-        self.longest = max(len(self.surface[i]) for i in normal)
-        self.values = np.random.default_rng(3).integers(1, 2**63, 256, dtype=np.uint64)
-        self.up = np.array([pow(0x9E3779B97F4A7C15, k, 1 << 64) for k in range(self.longest)], np.uint64)
-        keys = np.array([self._hash(self.surface[i]) for i in normal], np.uint64)
-        order = np.argsort(keys)
-        self.keys, self.ids = keys[order], np.array(normal, np.int32)[order]
-        self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[keys >> np.uint64(42)] = True
-        lengths = np.array([len(s) for s in self.surface])
-        self.flat, self.lengths = np.frombuffer(b"".join(self.surface), np.uint8), lengths
+        special = [model.is_control(i) or model.is_unknown(i) for i in range(size)]
+        surface = [b"" if special[i] else bytes([int(model.id_to_piece(i)[3:5], 16)]) if model.is_byte(i)
+                   else model.id_to_piece(i).replace("▁", " ").encode() for i in range(size)]
+        lengths = np.array([len(s) for s in surface])
+        self.flat, self.lengths = np.frombuffer(b"".join(surface), np.uint8), lengths
         self.starts = np.cumsum(lengths) - lengths
         self.joined = np.zeros((256, 256), bool)
         self.joined[:, 0x80:0xC0] = True  # within a character
-        for i in normal:
-            raw = np.frombuffer(self.surface[i], np.uint8)
+        for piece in surface:
+            raw = np.frombuffer(piece, np.uint8)
             self.joined[raw[:-1], raw[1:]] = True
         self.words = WordIds(self.split, KEPT_RUNS)
 
-    def _hash(self, raw: bytes) -> int:
-        return int(mix(np.array([(self.values[np.frombuffer(raw, np.uint8)] * self.up[: len(raw)]).sum()]))[0])
-
     def boundaries(self, data: np.ndarray) -> np.ndarray:
-        """For each byte but the first, whether every path has a boundary before it."""
-        return ~self.joined[data[:-1], data[1:]]
-
-    def lattice(self, data: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each length (row 0: one byte) and byte of ``data``: score and id of the piece there.
-
-        ``room``: bytes up to the place that pieces from a byte may not pass.
-        A character that is no piece itself has the unknown score and id -1.
-        """
-        n = len(data)
-        score, found = np.full((self.longest, n), NEVER, np.int64), np.full((self.longest, n), -1, np.int32)
-        values, places, rolled = self.values[data], np.arange(n), np.zeros(n, np.uint64)
-        for length in range(1, self.longest + 1):
-            fits = room[places] >= length
-            places, rolled = places[fits], rolled[fits]
-            if not len(places):
-                break
-            rolled = rolled + values[places + length - 1] * self.up[length - 1]
-            keys = mix(rolled)
-            at = np.flatnonzero(self.maybe[keys >> np.uint64(42)])
-            slot = np.minimum(np.searchsorted(self.keys, keys[at]), len(self.keys) - 1)
-            right = self.keys[slot] == keys[at]
-            found[length - 1, places[at[right]]] = self.ids[slot[right]]
-            score[length - 1, places[at[right]]] = self.scores[self.ids[slot[right]]]
-        width = np.where(data < 0x80, 1, np.where(data < 0xE0, 2, np.where(data < 0xF0, 3, 4)))
-        heads = np.flatnonzero(((data & 0xC0) != 0x80) & (width <= room))
-        alone = heads[found[width[heads] - 1, heads] < 0]
-        score[width[alone] - 1, alone] = self.unknown
-        return score, found
-
-    def paths(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best path over each short run data[start:end]: numbers of ids, and all ids."""
-        order = np.argsort(starts - ends, kind="stable")
-        score, found = self.lattice(data, np.repeat(ends, ends - starts) - np.arange(len(data)))
-        starts, sizes = starts[order], (ends - starts)[order]
-        most, count = int(sizes.max()), len(starts)
-        best, back = np.full((most + 1, count), 2 * NEVER, np.int64), np.zeros((most + 1, count), np.int64)
-        best[0] = 0
-        for k in range(1, most + 1):
-            m = int(np.searchsorted(-sizes, -k, "right"))
-            for length in range(min(k, self.longest), 0, -1):
-                reached = best[k - length, :m] + score[length - 1, starts[:m] + k - length]
-                better = reached > best[k, :m]
-                np.copyto(best[k, :m], reached, where=better)
-                np.copyto(back[k, :m], length, where=better)
-        rows, places, steps = [], [], []
-        live, at = np.arange(count), sizes.copy()
-        while len(live):
-            length = back[at[live], live]
-            at[live] -= length
-            rows.append(live)
-            places.append(starts[live] + at[live])
-            steps.append(length)
-            live = live[at[live] > 0]
-        row, place, length = (np.concatenate(x) for x in (rows, places, steps))
-        pieces = found[length - 1, place]
-        if (pieces < 0).any():  # unknown characters become their bytes
-            copies = np.where(pieces < 0, length, 1)
-            offset = np.arange(copies.sum()) - np.repeat(np.cumsum(copies) - copies, copies)
-            row, place, pieces = (np.repeat(x, copies) for x in (row, place, pieces))
-            place = place + offset
-            pieces = np.where(pieces < 0, self.byte_ids[data[place]], pieces)
-        in_order = np.argsort(place)  # runs lie in ``data`` one after another
-        return np.bincount(order[row], minlength=count).astype(np.int32), pieces[in_order].astype(np.int32)
-
-    def reach(self, data: np.ndarray, entry: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Best score of a path from ``entry`` to each place of ``data``, the length of its
-        last piece, and the lattice's ids."""
-        score, found = self.lattice(data, len(data) - np.arange(len(data)))
-        best, back = np.full(len(data) + 1, 2 * NEVER, np.int64), np.zeros(len(data) + 1, np.int64)
-        best[entry] = 0
-        for k in range(entry + 1, len(data) + 1):
-            most = min(k - entry, self.longest)
-            reached = best[k - most: k] + score[np.arange(most - 1, -1, -1), np.arange(k - most, k)]
-            pick = int(reached.argmax())
-            best[k], back[k] = max(int(reached[pick]), 2 * NEVER), most - pick
-        return best, back, found
+        """For each byte but the first, whether no piece can reach over the place before it."""
+        free = ~self.joined[data[:-1], data[1:]]
+        a, b, c = _SPACE_MARK
+        marks = np.flatnonzero((data[:-2] == a) & (data[1:-1] == b) & (data[2:] == c))
+        free[marks[marks > 0] - 1] = False
+        free[marks[marks + 2 < len(free)] + 2] = False
+        return free
 
     def split(self, runs: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The best path over each run: numbers of ids, and all ids."""
-        lengths, ids = [], []
-        at = 0
-        while at < len(runs):
-            stop = at
-            while stop < len(runs) and stop - at < RUNS_AT_ONCE and len(runs[stop]) <= SHORT_RUN:
-                stop += 1
-            if stop > at:
-                ends = np.cumsum([len(run) for run in runs[at:stop]])
-                data = np.frombuffer(b"".join(runs[at:stop]), np.uint8)
-                number, found = self.paths(data, np.concatenate([[0], ends[:-1]]), ends)
-            else:
-                stop, found = at + 1, self.one_path(runs[at])
-                number = np.array([len(found)], np.int32)
-            lengths.append(number)
-            ids.append(found)
-            at = stop
-        return np.concatenate(lengths), np.concatenate(ids)
-
-    def one_path(self, run: bytes) -> np.ndarray:
-        _, back, found = self.reach(np.frombuffer(run, np.uint8))
-        path, at = [], len(run)
-        while at:
-            length = int(back[at])
-            at -= length
-            piece = int(found[length - 1, at])
-            path += [piece] if piece >= 0 else self.byte_ids[list(run[at: at + length])][::-1].tolist()
-        return np.array(path[::-1], np.int32)
+        """The model's ids of each run: their numbers, and all ids."""
+        found = [flattened(self.model.encode(runs[at: at + RUNS_AT_ONCE], num_threads=1)) for at in range(0, len(runs), RUNS_AT_ONCE)]
+        return np.concatenate([lengths for lengths, _ in found]), np.concatenate([ids for _, ids in found])
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of byte texts and their bounds; each text is encoded as it stands."""
@@ -204,43 +84,12 @@ class Pieces:
         ends = np.cumsum(lengths)
         return self.flat[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.starts[ids] - ends + lengths, lengths)]
 
-    def transfer(self, data: np.ndarray, own: int) -> np.ndarray:
-        """The matrix of a chunk of ``own`` bytes, followed in ``data`` by the bytes that pieces may reach into.
-
-        Row: offset of entry; column: overhang on leaving.  What lies between
-        the chunk's first and last run is the same for all and left out.
-        """
-        size = self.longest
-        matrix = np.full((size, size), NEVER, np.int64)
-        reachable = min(size, len(data) - own + 1)
-        cuts = 1 + np.flatnonzero(self.boundaries(data[: own + 1]))
-        if len(cuts):
-            head = np.array([self.reach(data[a: cuts[0]])[0][-1] if a <= cuts[0] else NEVER for a in range(size)])
-            tail = self.reach(data[cuts[-1]:])[0][own - cuts[-1]:][:reachable]
-            matrix[:, :reachable] = head[:, None] + tail[None]
-        else:
-            for a in range(min(size, len(data) + 1)):
-                matrix[a, :reachable] = self.reach(data, a)[0][own:][:reachable]
-        return np.maximum(matrix, NEVER)
-
-
-def combine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The max-plus product: the effect of chunk ``a`` followed by chunk ``b``."""
-    return np.maximum((a[:, :, None] + b[None]).max(axis=1), NEVER)
-
-
-def settle(matrices: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Entry offset and exit overhang of each chunk on the best path over all of them."""
-    reached = [np.where(np.arange(len(matrices[0])) == 0, 0, NEVER)[None]]
-    for matrix in matrices:
-        so_far = combine(reached[-1], matrix)
-        reached.append(np.maximum(so_far - so_far.max(), NEVER))  # only differences matter
-    leave, found = 0, []
-    for before, matrix in zip(reached[-2::-1], matrices[::-1]):
-        enter = int((before[0] + matrix[:, leave]).argmax())
-        found.append((enter, leave))
-        leave = enter
-    return found[::-1]
+    def chunks(self, data: bytes, size: int) -> list[bytes]:
+        """``data`` cut at the first boundary after each ``size`` bytes."""
+        places = 1 + np.flatnonzero(self.boundaries(np.frombuffer(data, np.uint8)))
+        after = np.searchsorted(places, np.arange(size, len(data), size))
+        cuts = [0, *np.unique(places[after[after < len(places)]]).tolist(), len(data)]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def pieces_of(file: str) -> Pieces:
@@ -260,7 +109,7 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     raw = F.when(text == "", F.lit("")).otherwise(F.concat(F.lit(" "), text)).cast("binary")
-    rows = docs.select("doc_id", raw.alias("data"))
+    rows = docs.select(F.col("doc_id").cast("long"), raw.alias("data"))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(file)
@@ -272,51 +121,26 @@ def encode(docs: DataFrame, file: str, chunk: int = CHUNK_BYTES) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum(pieces.lengths[ids])])[cuts]
                 right = [a == x and b == y and (again[a:b] == data[x:y]).all() for a, b, x, y in
                          zip(ends[:-1].tolist(), ends[1:].tolist(), bounds[:-1].tolist(), bounds[1:].tolist())]
-                yield pa.record_batch({
-                    "doc_id": part.column("doc_id").cast(pa.int64()),
+                yield pa.record_batch({name: part.column(name) for name in part.schema.names if name != "data"} | {
                     "restored": pa.array(right, pa.bool_()),
                     "ids": pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(ids, pa.int32()))})
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = pieces_of(file)
-        for batch in batches:
-            matrices = [pieces.transfer(np.frombuffer(d, np.uint8), own).tobytes()
-                        for d, own in zip(batch.column("data").to_pylist(), batch.column("own").to_pylist())]
-            yield pa.record_batch({"text_key": batch.column("text_key"), "no": batch.column("no"), "matrix": pa.array(matrices, pa.binary())})
-
-    def choose(group: pa.Table) -> pa.Table:
-        group = group.sort_by("no")
-        matrices = [np.frombuffer(m, np.int64) for m in group["matrix"].to_pylist()]
-        found = settle([m.reshape(math.isqrt(len(m)), -1) for m in matrices])
-        return pa.table({"text_key": group["text_key"], "no": group["no"], "enter": pa.array([a for a, _ in found], pa.int64()),
-                         "leave": pa.array([b for _, b in found], pa.int64())})
-
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(file)
         for batch in batches:
-            for i in range(len(batch)):
-                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
-                data = np.frombuffer(row["data"], np.uint8)[row["enter"]: row["own"] + row["leave"]]
-                ids, _ = pieces.encode(data, np.array([0, len(data)]))
-                yield pa.record_batch({"text_key": pa.array([row["text_key"]]), "no": pa.array([row["no"]], pa.int64()),
-                                       "restored": pa.array([bytes(pieces.decode(ids)) == data.tobytes()]),
-                                       "ids": pa.array([ids.tolist()], pa.list_(pa.int32()))})
+            for key, data in zip(batch.column("text_key"), batch.column("data")):
+                parts = pieces.chunks(data.as_py(), chunk)
+                yield pa.record_batch({"text_key": pa.array([key.as_py()] * len(parts), pa.string()),
+                                       "no": pa.array(range(len(parts)), pa.int64()), "data": pa.array(parts, pa.binary())})
 
     short = rows.where(F.length("data") <= chunk).mapInArrow(whole, "doc_id long, restored boolean, ids array<int>")
-    reach = F.lit(64)  # bytes after a chunk; no piece is longer
-    size = F.length("data")
-    giants = rows.where(size > chunk).withColumn("text_key", F.sha2("data", 256))  # equal texts are encoded once
-    chunks = (giants.select("text_key", "data", F.explode(F.sequence(
-        F.lit(0).cast("long"), F.floor((size - 1) / chunk))).alias("no"))
-        .select("text_key", "no", F.least(size - F.col("no") * chunk, F.lit(chunk)).cast("long").alias("own"),
-                F.substring("data", (F.col("no") * chunk + 1).cast("int"), chunk + reach).alias("data"))
-        .dropDuplicates(["text_key", "no"]))
-    ways = (chunks.mapInArrow(weigh, "text_key string, no long, matrix binary").groupBy("text_key")
-            .applyInArrow(choose, "text_key string, no long, enter long, leave long"))
-    traced = (chunks.join(ways, ["text_key", "no"]).mapInArrow(trace, "text_key string, no long, restored boolean, ids array<int>")
-              .groupBy("text_key").agg(F.bool_and("restored").alias("restored"), F.flatten(F.transform(
-                  F.sort_array(F.collect_list(F.struct("no", "ids"))), lambda x: x["ids"])).alias("ids")))
-    long = giants.select("doc_id", "text_key").join(traced, "text_key")
+    giants = rows.where(F.length("data") > chunk).withColumn("text_key", F.sha2("data", 256))  # equal texts are encoded once
+    chunks = (giants.select("text_key", "data").mapInArrow(cut, "text_key string, no long, data binary")
+              .dropDuplicates(["text_key", "no"]))
+    encoded = (chunks.mapInArrow(whole, "text_key string, no long, restored boolean, ids array<int>")
+               .groupBy("text_key").agg(F.bool_and("restored").alias("restored"), F.flatten(F.transform(
+                   F.sort_array(F.collect_list(F.struct("no", "ids"))), lambda x: x["ids"])).alias("ids")))
+    long = giants.select("doc_id", "text_key").join(encoded, "text_key")
     both = short.select("doc_id", "restored", "ids").union(long.select("doc_id", "restored", "ids"))
     return both.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "restored", "ids")
 

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import sentencepiece
 from pyspark.sql import functions as F
 
 from eligo.llm import fingerprints, language, personal_data, pieces, quality, token_files
@@ -78,11 +79,21 @@ def test_pieces_decode_to_the_text_in_chunks_and_whole(docs, texts):
     whole = {r.doc_id: r for r in pieces.encode(docs, file).collect()}
     chunked = {r.doc_id: r for r in pieces.encode(docs, file, chunk=50).collect()}
     vocabulary = pieces.Pieces(file)
-    score = lambda ids: sum(max(int(vocabulary.scores[i]), vocabulary.unknown) for i in ids)
+    model = sentencepiece.SentencePieceProcessor(model_file=file)
     for key, text in texts.items():
         for got in (whole[key], chunked[key]):
             assert got.restored and vocabulary.decode(np.array(got.ids, np.int64)).tobytes().decode() == (" " + text if text else "")
-        assert score(whole[key].ids) == score(chunked[key].ids)
+        assert whole[key].ids == chunked[key].ids == model.encode(text)
+
+
+def test_pieces_are_those_of_the_model():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY_FILE)
+    model, own = sentencepiece.SentencePieceProcessor(model_file=file), pieces.Pieces(file)
+    for text in ("Le gouvernement a entièrement rénové l'établissement.", "a▁b ▁▁ c▁", "▁", "  two  spaces\n\n\ttabs ", "Москва 東京都 🙂🙂"):
+        data = f" {text}".encode()
+        ids, _ = own.encode(np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+        assert ids.tolist() == model.encode(text)
+        assert b"".join(own.chunks(data, 5)) == data
 
 
 def test_known_forms_match_their_patterns(docs, texts):
