@@ -13,7 +13,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-
 def document(text: Column) -> Column:
     """The record as a VARIANT, or NULL when it is not exactly one JSON object
     without repeated keys."""
@@ -25,17 +24,33 @@ def document(text: Column) -> Column:
     return F.when(is_object & single & paired, F.try_variant_get(one, "$[0]", "variant"))
 
 
+def _number_as_written(record: Column, key: str) -> Column:
+    """Text of the number that the record itself (not an object inside it) holds under ``key``.
+
+    Strings other than the key are dropped first, so that brackets count only as
+    structure; the text is then cut at the key, and a piece belongs to the record
+    where one bracket is open before it."""
+    bare = F.regexp_replace(record, rf'("{key}"(?=\s*:))|"[^"\\]*+(?:\\.[^"\\]*+)*+"', "$1")
+    start = F.struct(F.lit(0).alias("open"), F.lit(None).cast("string").alias("text"))
+
+    def step(state: Column, piece: Column) -> Column:
+        opened = F.regexp_count(piece, F.lit(r"[\[{]")) - F.regexp_count(piece, F.lit(r"[\]}]"))
+        number = F.regexp_extract(piece, r"^-?[0-9][0-9.eE+-]*", 0)
+        return F.struct((state["open"] + opened).alias("open"),
+                        F.when((state["open"] == 1) & (number != ""), number).otherwise(state["text"]).alias("text"))
+
+    return F.aggregate(F.split(bare, rf'"{key}"\s*:\s*'), start, step)["text"]
+
+
 def text_value(doc: Column, key: str, record: Column) -> Column:
     """Value of ``key`` (exact case) as text: strings as is, numbers and
     booleans as their JSON text, absent or null as NULL.
 
-    A parsed number has lost its spelling (2.50, 1e2), so it is read from the
-    ``record`` where the key stands there once."""
+    A parsed number has lost its spelling (2.50, 1e2), so it is read from the ``record``."""
     value = F.try_variant_get(doc, f"$.{key}", "string")
-    number = rf'"{key}"\s*:\s*(-?[0-9][0-9.eE+-]*)'
     is_number = F.schema_of_variant(F.try_variant_get(doc, f"$.{key}", "variant")).rlike("^(BIGINT|DOUBLE|DECIMAL)")
-    once = F.regexp_count(record, F.lit(rf'"{key}"\s*:')) == 1
-    return F.when(record.rlike(number) & once & is_number, F.regexp_extract(record, number, 1)).otherwise(value)
+    written = F.when(record.rlike(rf'"{key}"\s*:\s*-?[0-9]') & is_number, _number_as_written(record, key))
+    return F.coalesce(written, value)
 
 
 def flag_value(doc: Column, key: str) -> tuple[Column, Column]:

@@ -11,6 +11,7 @@ subquery and exploded, so no join pairs the two tables.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,16 +109,25 @@ def profile(customers: DataFrame, kyc: DataFrame, regions: DataFrame, watchlist:
     )
 
 
-def branch() -> Column:
+def conditions(refer_risks: Sequence[str] = REFER_RISKS, full_kyc: bool = False) -> list[Column]:
+    """The cascade's rules 1 to 5 for a profile row, each on its own, never NULL.
+
+    ``refer_risks``: region risks that refer; ``full_kyc``: any KYC level but FULL refers."""
+    kyc = F.upper(F.col("kyc_status"))
+    rules = [
+        F.col("fraud_watchlist"),
+        F.col("age") < ADULT_AGE,
+        F.upper(F.col("region_risk")).isin(*refer_risks),
+        kyc != "FULL" if full_kyc else kyc.isin(*REFER_KYC_LEVELS),
+        F.col("past_claims_count") >= REFER_CLAIMS_AT,
+    ]
+    return [F.coalesce(rule, F.lit(False)) for rule in rules]
+
+
+def branch(refer_risks: Sequence[str] = REFER_RISKS, full_kyc: bool = False) -> Column:
     """Number (1-6) of the first cascade rule that holds for a profile row."""
-    return (
-        F.when(F.col("fraud_watchlist"), 1)
-        .when(F.col("age").isNotNull() & (F.col("age") < ADULT_AGE), 2)
-        .when(F.upper(F.col("region_risk")).isin(*REFER_RISKS), 3)
-        .when(F.upper(F.col("kyc_status")).isin(*REFER_KYC_LEVELS), 4)
-        .when(F.col("past_claims_count") >= REFER_CLAIMS_AT, 5)
-        .otherwise(6)
-    )
+    rules = conditions(refer_risks, full_kyc)
+    return F.coalesce(*[F.when(rule, i) for i, rule in enumerate(rules, 1)], F.lit(len(rules) + 1))
 
 
 def status_of(branch_col: Column) -> Column:
