@@ -67,17 +67,17 @@ FROM drift
 
 APPLICANT_RECOVERY_BY_RULE = """
 WITH checks AS (
-  SELECT raw_app_id, policy_code, check_timestamp AS at, rule_triggered,
+  SELECT raw_app_id, policy_code, check_timestamp AS checked_at, rule_triggered,
          coalesce(eligibility_status = 'Passed', false) AS passes
   FROM eligibility_log WHERE trim(raw_app_id) <> '' AND policy_code IS NOT NULL AND check_timestamp IS NOT NULL),
 stops AS (
-  SELECT raw_app_id, policy_code, at, rule_triggered FROM (
-    SELECT *, row_number() OVER (PARTITION BY raw_app_id, policy_code ORDER BY at, rule_triggered NULLS FIRST) AS rn
+  SELECT raw_app_id, policy_code, checked_at, rule_triggered FROM (
+    SELECT *, row_number() OVER (PARTITION BY raw_app_id, policy_code ORDER BY checked_at, rule_triggered NULLS FIRST) AS rn
     FROM checks WHERE NOT passes) WHERE rn = 1),
 ends AS (
-  SELECT s.*, (SELECT min(c.at) FROM checks c WHERE c.passes AND c.raw_app_id = s.raw_app_id
-               AND c.policy_code = s.policy_code AND c.at > s.at) AS passed_at FROM stops s)
+  SELECT s.*, (SELECT min(c.checked_at) FROM checks c WHERE c.passes AND c.raw_app_id = s.raw_app_id
+               AND c.policy_code = s.policy_code AND c.checked_at > s.checked_at) AS passed_at FROM stops s)
 SELECT rule_triggered, count(*) AS stopped, count(passed_at) AS recovered,
-       avg(date_diff('microsecond', at, passed_at) / 1e6 / 86400) AS avg_days
+       avg(date_diff('microsecond', checked_at, passed_at) / 1e6 / 86400) AS avg_days
 FROM ends GROUP BY rule_triggered
 """
