@@ -78,12 +78,13 @@ def date_key(day) -> F.Column:
     return F.date_format(day, "yyyyMMdd").cast("int")
 
 
-def build_dim_date(log: DataFrame) -> DataFrame:
-    """Every calendar day from the first to the last check date."""
-    span = log.agg(F.min(F.to_date("check_timestamp")).alias("lo"),
-                   F.max(F.to_date("check_timestamp")).alias("hi"))
-    days = span.filter(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.expr("interval 1 day"))).alias("full_date"))
+def _span(days: DataFrame, day) -> DataFrame:
+    return days.agg(F.min(day).alias("first"), F.max(day).alias("last"))
+
+
+def _calendar(span: DataFrame) -> DataFrame:
+    days = span.filter(F.col("first").isNotNull()).select(
+        F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("full_date"))
     return days.select(
         date_key(F.col("full_date")).alias("date_key"), "full_date",
         F.date_format("full_date", "EEEE").alias("day_name"),
@@ -92,6 +93,18 @@ def build_dim_date(log: DataFrame) -> DataFrame:
         F.quarter("full_date").alias("quarter"))
 
 
+def build_dim_date(log: DataFrame) -> DataFrame:
+    """Every calendar day from the first to the last check date."""
+    return _calendar(_span(log, F.to_date("check_timestamp")))
+
+
+def new_days(log: DataFrame, dates: DataFrame) -> DataFrame:
+    """The days that ``dates`` lacks to cover the log as well without a gap."""
+    both = _span(log, F.to_date("check_timestamp")).unionByName(_span(dates, F.col("full_date")))
+    whole = _calendar(both.agg(F.min("first").alias("first"), F.max("last").alias("last")))
+    return whole.join(dates.select("date_key"), "date_key", "left_anti")
+
+
 def _added(current: DataFrame, seen: DataFrame, natural: str, dim_id: str, key: str, attrs: dict) -> DataFrame:
     known = current.filter(F.col(dim_id).isNotNull()).select(F.col(dim_id).alias(natural))
     fresh = seen.join(known, natural, "left_anti")
@@ -101,22 +114,20 @@ def _added(current: DataFrame, seen: DataFrame, natural: str, dim_id: str, key:
         *[values.get(c, F.lit(None).cast(current.schema[c].dataType).alias(c)) for c in current.columns])
 
 
-def new_members(log: DataFrame, dims: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """For each of ``dims`` (dim_applicant, dim_policy, dim_rules), the members
-    of ``log`` it does not hold, keyed after its largest key in natural-key order."""
-    applicants = log.filter(F.col("raw_app_id").isNotNull()).groupBy("raw_app_id").agg(
-        F.min(F.struct("app_age", "app_income", "app_state")).alias("a"))
-    policies = log.filter(F.col("policy_code").isNotNull()).groupBy("policy_code").agg(
-        F.min("policy_title").alias("policy_name"))
-    rules = log.filter(F.col("rule_triggered").isNotNull()).select("rule_triggered").distinct()
-    return {
-        "dim_applicant": _added(dims["dim_applicant"], applicants, "raw_app_id", "applicant_id", "applicant_key", {
+def new_members(log: DataFrame, name: str, dim: DataFrame) -> DataFrame:
+    """The members of ``log`` that ``dim``, the dimension called ``name``, does not
+    hold, keyed after its largest key in natural-key order."""
+    if name == "dim_applicant":
+        seen = log.filter(F.col("raw_app_id").isNotNull()).groupBy("raw_app_id").agg(
+            F.min(F.struct("app_age", "app_income", "app_state")).alias("a"))
+        return _added(dim, seen, "raw_app_id", "applicant_id", "applicant_key", {
             "age": F.col("a.app_age").alias("age"), "annual_income": F.col("a.app_income").alias("annual_income"),
-            "location_state": F.col("a.app_state").alias("location_state")}),
-        "dim_policy": _added(dims["dim_policy"], policies, "policy_code", "policy_id", "policy_key",
-                             {"policy_name": F.col("policy_name")}),
-        "dim_rules": _added(dims["dim_rules"], rules, "rule_triggered", "rule_name", "rule_key", {}),
-    }
+            "location_state": F.col("a.app_state").alias("location_state")})
+    if name == "dim_policy":
+        seen = log.filter(F.col("policy_code").isNotNull()).groupBy("policy_code").agg(F.min("policy_title").alias("policy_name"))
+        return _added(dim, seen, "policy_code", "policy_id", "policy_key", {"policy_name": F.col("policy_name")})
+    seen = log.filter(F.col("rule_triggered").isNotNull()).select("rule_triggered").distinct()
+    return _added(dim, seen, "rule_triggered", "rule_name", "rule_key", {})
 
 
 def resolve(log: DataFrame, applicants: DataFrame, policies: DataFrame, rules: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from eligo.operators import mart
 from eligo.operators.keys import consecutive_keys
+from eligo.plans import mart_loads
 from eligo.session import run_folder
-from eligo.sources import fs
 from eligo.sources.tables import read_table
 
 LOG = "eligibility_log"
@@ -154,44 +154,11 @@ def rule_trigger_top_k(spark: SparkSession, folder: str, k: int = 3) -> DataFram
         .select("policy_code", "rank", "rule_triggered", "failures")
 
 
-def write_star_schema(spark: SparkSession, folder: str, target: str, load_id: str) -> dict[str, str]:
-    """Bring the four dimensions under ``target`` up to date, then write the
-    facts of ``load_id``.
-
-    Dimensions only grow: a stored member keeps its key in every later load.
-    Fact ids continue after those of the other loads, and re-running a load id
-    replaces only that load's facts."""
-    log, applicants, policies, rules = _dims(spark, folder)
-    paths = {name: f"{target}/{name}" for name in
-             ("dim_applicant", "dim_policy", "dim_rules", "dim_date", "fact_eligibility_results")}
-    first = {"dim_applicant": applicants, "dim_policy": policies, "dim_rules": rules, "dim_date": mart.build_dim_date(log)}
-    stored = {name: spark.read.parquet(paths[name]) for name in first if fs.exists(spark, f"{paths[name]}/_SUCCESS")}
-    for name, dim in first.items():
-        if name not in stored:
-            dim.write.mode("overwrite").parquet(paths[name])
-    held = {name: stored.get(name) or spark.read.parquet(paths[name]) for name in first}
-    if stored:
-        added = mart.new_members(log, held)
-        added["dim_date"] = first["dim_date"].join(held["dim_date"].select("date_key"), "date_key", "left_anti") \
-            .select(*held["dim_date"].columns)
-        for name in stored:
-            added[name].write.mode("append").parquet(paths[name])
-    a, p, r = (spark.read.parquet(paths[name]) for name in ("dim_applicant", "dim_policy", "dim_rules"))
-    start = F.lit(1)
-    if fs.exists(spark, paths["fact_eligibility_results"]):
-        others = spark.read.option("basePath", paths["fact_eligibility_results"]).schema("fact_id long, load_id string") \
-            .parquet(paths["fact_eligibility_results"]).filter(F.col("load_id") != load_id)
-        start = F.lit(others.agg(F.coalesce(F.max("fact_id"), F.lit(0)) + 1).first()[0])
-    facts = mart.number_facts(mart.fact_rows(log, a, p, r), start)
-    facts.write.mode("overwrite").parquet(f"{paths['fact_eligibility_results']}/load_id={load_id}")
-    return paths
-
-
 def load_star_schema(spark: SparkSession, folder: str, target: str | None = None,
                      load_id: str = "initial") -> DataFrame:
     """Load the star schema and report rows and largest key per table."""
     target = target or run_folder(spark, "star-schema")
-    paths = write_star_schema(spark, folder, target, load_id)
+    paths = mart_loads.write_load(_log(spark, folder), read_table(spark, folder, LOADED_APPLICANTS), target, load_id)
     keys = {"dim_applicant": "applicant_key", "dim_policy": "policy_key", "dim_rules": "rule_key",
             "dim_date": "date_key", "fact_eligibility_results": "fact_id"}
     stats = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"),
@@ -202,3 +169,13 @@ def load_star_schema(spark: SparkSession, folder: str, target: str | None = None
     for s in stats[1:]:
         out = out.unionByName(s)
     return out
+
+
+def star_schema_monthly_loads(spark: SparkSession, folder: str, target: str | None = None, again: str = "2025-03") -> DataFrame:
+    """Load the star schema month by month, repeat the load ``again``, and report the facts of every load and policy."""
+    target = target or run_folder(spark, "monthly-star-schema")
+    log, seed = _log(spark, folder), read_table(spark, folder, LOADED_APPLICANTS)
+    loads = mart_loads.monthly(log)
+    for load_id, rows in [*loads.items(), *((i, r) for i, r in loads.items() if i == again)]:
+        mart_loads.write_load(rows, seed, target, load_id)
+    return mart_loads.loaded_facts(spark, target)

@@ -129,3 +129,15 @@ SELECT policy_code, CAST(rank AS INTEGER) AS rank, rule_triggered, failures FROM
   GROUP BY policy_code, rule_triggered)
 WHERE rank <= 3
 """
+
+STAR_SCHEMA_MONTHLY_LOADS = """
+SELECT load_id, policy_id, CAST(sum(copies) AS BIGINT) AS facts,
+       CAST(sum(CASE WHEN eligibility_status = 'Passed' THEN copies ELSE 0 END) AS BIGINT) AS eligible,
+       count(DISTINCT raw_app_id) AS applicants, CAST(sum(copies) AS BIGINT) AS fact_ids
+FROM (
+  SELECT coalesce(strftime(check_timestamp, '%Y-%m'), 'undated') AS load_id, policy_code AS policy_id, eligibility_status, raw_app_id,
+         greatest(1, (SELECT count(*) FROM applicant_dim_loaded d WHERE d.applicant_id = l.raw_app_id)) AS copies
+  FROM eligibility_log l
+  WHERE raw_app_id IS NOT NULL AND policy_code IS NOT NULL AND rule_triggered IS NOT NULL)
+GROUP BY load_id, policy_id
+"""

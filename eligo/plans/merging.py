@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from eligo import feeds
 from eligo.feeds import Feed
 from eligo.operators import audit, cleaning
 from eligo.plans.silver import landed, state_from_cleaned, value_columns
-from eligo.session import run_folder
+from eligo.session import run_folder, side_by_side
 from eligo.sources import merged
 
 LOG = "quarter date, inserted bigint, updated bigint, unchanged bigint, rejected bigint"
@@ -73,6 +71,5 @@ def silver_merge_log(spark: SparkSession, folder: str, target: str | None = None
             batch = rows.filter((loaded >= F.lit(str(quarter)).cast("timestamp_ntz")) & (loaded < F.lit(str(end)).cast("timestamp_ntz")))
             merge_landed(batch, feed, target, number, quarter)
 
-    with ThreadPoolExecutor(len(feeds.FEEDS)) as pool:
-        list(pool.map(inheritable_thread_target(spark)(merge_feed), feeds.FEEDS))
+    side_by_side(spark, merge_feed, feeds.FEEDS)
     return merge_log(spark, target)

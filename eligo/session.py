@@ -5,7 +5,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Settings every session of this library wants; a cluster session keeps its own
@@ -58,3 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def side_by_side(spark: SparkSession, job: Callable, items: Iterable) -> None:
+    """Run ``job`` for each of a few items at once, so that small jobs share the cluster."""
+    items = list(items)
+    with ThreadPoolExecutor(len(items)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(job), items))

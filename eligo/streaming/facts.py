@@ -1,21 +1,17 @@
 """Incremental star-schema load from a stream of eligibility-log rows.
 
-Each micro-batch first inserts the dimension members it sees for the first
-time (keys continue after each dimension's largest key and never change),
-commits the dimensions as the batch's version, then writes the batch's facts
-under ``load_id=<batch id>``.  Dimension versions and fact loads are both
-keyed by the batch id and computed from the state *before* the batch, so a
-replayed batch rewrites exactly its own output.
+Each micro-batch is one load: it appends the dimension members it sees for the
+first time, then writes its facts under ``load_id=<batch id>``.  A replayed batch
+finds its members stored and rewrites exactly its own facts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eligo.operators import mart
-from eligo.sources import fs, versioned
+from eligo.plans import mart_loads
+from eligo.sources import fs
 
 LOG_SCHEMA = T.StructType([
     T.StructField("raw_app_id", T.StringType()),
@@ -31,35 +27,10 @@ LOG_SCHEMA = T.StructType([
 ])
 
 
-def _empty(spark: SparkSession, columns: list[str], like: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], like.select(*columns).schema)
-
-
 def apply_batch(batch: DataFrame, batch_id: int, root: str, seed_applicants: DataFrame) -> None:
-    spark = batch.sparkSession
-    log = batch.cache()
+    log = batch.persist()
     try:
-        stored = {name: versioned.read_latest(spark, f"{root}/{name}", below=batch_id)
-                  for name in ("dim_applicant", "dim_policy", "dim_rules")}
-        held = {
-            "dim_applicant": stored["dim_applicant"] or seed_applicants.select(*mart.APPLICANT_COLUMNS),
-            "dim_policy": stored["dim_policy"] or _empty(spark, mart.POLICY_COLUMNS, mart.load_dim_policy(log.limit(0))),
-            "dim_rules": stored["dim_rules"] or _empty(spark, mart.RULE_COLUMNS, mart.load_dim_rules(log.limit(0))),
-        }
-        dims = {name: held[name].unionByName(added) for name, added in mart.new_members(log, held).items()}
-        for name, dim in dims.items():
-            versioned.commit(dim, f"{root}/{name}", batch_id)
-        stored = {name: versioned.read_latest(spark, f"{root}/{name}") for name in dims}
-        high = versioned.read_latest(spark, f"{root}/fact_high_water", below=batch_id)
-        start = high.agg(F.max("last_fact_id") + 1).scalar() if high is not None else F.lit(1)
-        facts = mart.number_facts(
-            mart.fact_rows(log, stored["dim_applicant"], stored["dim_policy"], stored["dim_rules"]), start)
-        path = f"{root}/fact_eligibility_results/load_id={batch_id:012d}"
-        facts.write.mode("overwrite").parquet(path)
-        written = spark.read.parquet(path)
-        previous = F.lit(0) if high is None else high.agg(F.max("last_fact_id")).scalar()
-        high_water = written.agg(F.coalesce(F.max("fact_id"), previous).alias("last_fact_id"))
-        versioned.commit(high_water, f"{root}/fact_high_water", batch_id)
+        mart_loads.write_load(log, seed_applicants, root, f"{batch_id:012d}")
     finally:
         log.unpersist()
 
@@ -78,9 +49,9 @@ def run(spark: SparkSession, log_path: str, root: str, checkpoint: str, seed_app
 def facts_by_natural_keys(spark: SparkSession, root: str) -> DataFrame:
     """Every loaded fact with its dimension keys replaced by natural keys."""
     facts = spark.read.parquet(f"{root}/fact_eligibility_results")
-    a = versioned.read_latest(spark, f"{root}/dim_applicant").select("applicant_key", "applicant_id")
-    p = versioned.read_latest(spark, f"{root}/dim_policy").select("policy_key", "policy_id")
-    r = versioned.read_latest(spark, f"{root}/dim_rules").select("rule_key", "rule_name")
+    a = spark.read.parquet(f"{root}/dim_applicant").select("applicant_key", "applicant_id")
+    p = spark.read.parquet(f"{root}/dim_policy").select("policy_key", "policy_id")
+    r = spark.read.parquet(f"{root}/dim_rules").select("rule_key", "rule_name")
     return facts.join(a, "applicant_key").join(p, "policy_key").join(r, "rule_key").select(
         "applicant_id", "policy_id", "rule_name", "date_key", "is_eligible", "processing_time_ms")
 

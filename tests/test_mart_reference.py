@@ -1,9 +1,11 @@
 """Star-schema jobs against reference SQL, and approximate jobs against exact
 brute-force answers within their stated error."""
 
+import datetime as dt
+
 import pytest
 
-from eligo.plans import mart, mart_sql
+from eligo.plans import mart, mart_loads, mart_sql
 from tests.helpers import assert_same, duck, folder
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -23,6 +25,7 @@ CASES = [
     ("eligibility_rate_by_policy_month", mart.eligibility_rate_by_policy_month,
      mart_sql.ELIGIBILITY_RATE_BY_POLICY_MONTH),
     ("eligibility_rate_by_state", mart.eligibility_rate_by_state, mart_sql.ELIGIBILITY_RATE_BY_STATE),
+    ("star_schema_monthly_loads", mart.star_schema_monthly_loads, mart_sql.STAR_SCHEMA_MONTHLY_LOADS),
     ("rule_trigger_top_k", mart.rule_trigger_top_k, mart_sql.RULE_TRIGGER_TOP_K),
 ]
 
@@ -94,3 +97,28 @@ def test_star_schema_report_matches_tables(spark, tmp_path):
                            ("fact_eligibility_results", mart_sql.LOAD_FACT_ELIGIBILITY, "fact_id")]:
         want[name] = tuple(con.sql(f"SELECT count(*), max({key}) FROM ({sql})").fetchall()[0])
     assert got == want
+
+
+def test_a_repeated_load_leaves_the_others_alone(spark, tmp_path):
+    # Made-up checks for the test.
+    def log(*rows):
+        columns = ("raw_app_id string, app_age int, app_income decimal(15,2), app_state string, policy_code string, policy_title string, "
+                   "rule_triggered string, check_timestamp timestamp_ntz, eligibility_status string, processing_speed int")
+        return spark.createDataFrame([(who, 30, None, "MH", policy, policy, "AGE", day, "Passed", 1) for who, policy, day in rows], columns)
+
+    seed = spark.createDataFrame([(7, "A", 1, None, None, "GA", None)],
+                                 "applicant_key long, applicant_id string, age int, gender string, annual_income decimal(15,2), "
+                                 "location_state string, employment_status string")
+    day = lambda month, d: dt.datetime(2025, month, d)
+    loads = {"2025-01": log(("A", "P2", day(1, 5)), ("B", "P2", day(1, 7))), "2025-03": log(("C", "P1", day(3, 2)), ("A", "P2", day(3, 3)))}
+    target = str(tmp_path)
+    read = lambda name: sorted(tuple(r) for r in spark.read.parquet(f"{target}/{name}").collect())
+    states = []
+    for load_id in ("2025-01", "2025-03", "2025-01"):
+        mart_loads.write_load(loads[load_id], seed, target, load_id)
+        states.append({name: read(name) for name in (*mart_loads.DIMENSIONS, mart_loads.FACTS)})
+    assert states[1] == states[2]
+    assert [(r[0], r[1]) for r in states[2]["dim_applicant"]] == [(7, "A"), (8, "B"), (9, "C")]
+    assert [(r[0], r[1]) for r in states[2]["dim_policy"]] == [(1, "P2"), (2, "P1")]
+    assert [r[1] for r in states[2]["dim_date"]] == [dt.date(2025, 1, 5) + dt.timedelta(i) for i in range(58)]  # February has no check
+    assert set(states[0][mart_loads.FACTS]) < set(states[2][mart_loads.FACTS]) and len({r[0] for r in states[2][mart_loads.FACTS]}) == 4
