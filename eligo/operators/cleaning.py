@@ -18,6 +18,7 @@ from eligo.feeds import Feed
 from eligo.functions import json as fjson
 from eligo.functions import parse
 from eligo.functions.text import field, is_blank, is_blank_key, strip_cr
+from eligo.sources.documents import DOCUMENT
 
 LINEAGE = ("file_name", "ingestion_timestamp")
 
@@ -118,8 +119,10 @@ def clean_product_rules(landed: DataFrame, keep: Sequence[str] = ()) -> DataFram
 
 
 def _parse_documents(landed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
+    """Records with their documents, which rows stored as documents bring along."""
+    doc = F.col(DOCUMENT) if DOCUMENT in landed.columns else fjson.document(F.col("json_payload"))
     return landed.filter(F.col(feed.payload).isNotNull()).select(
-        fjson.document(F.col("json_payload")).alias("doc"),
+        doc.alias("doc"),
         *LINEAGE, *keep,
         F.col("json_payload").alias("record"),
     )
