@@ -7,6 +7,10 @@ under a common prefix are compared; where a prefix holds too many documents it
 is lengthened there, and only there.  Groups that look alike by their
 signatures are then compared on their full shingle sets, and only links
 confirmed there count.
+
+A longer prefix can part documents that are linked.  Those of such crowded
+regions therefore meet a second time, over their rarest shingles: of two linked
+documents, each has one of the other's among the few rarest of its own.
 """
 
 from __future__ import annotations
@@ -30,6 +34,7 @@ FIRST_DEPTH = 2      # values that candidates share at least
 REGION = 2048        # documents compared at once; larger regions take a longer prefix
 MARGIN = 0.16        # four standard deviations of a similarity estimated from the signature
 BUFFERED = 50_000    # rows of a sorted order held by a task
+CELL = REGION // 2   # documents of one rare shingle that meet those of another cell at once
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -112,11 +117,34 @@ def _regions(prefix: np.ndarray, a: int, b: int, depth: int) -> Iterator[np.ndar
             yield from _regions(prefix, x, y, depth + 1)
 
 
+def _alike(ids: np.ndarray, sizes: np.ndarray, short: np.ndarray, at_least: float) -> Iterator[np.ndarray]:
+    """The sorted ids of each group that the rows' shortened signatures join."""
+    near = np.empty((len(ids), len(ids)), bool)
+    step = max(1, (1 << 23) // (len(ids) * short.shape[1]))
+    for i in range(0, len(ids), step):
+        near[i: i + step] = (short[i: i + step, None] == short[None]).mean(axis=2) >= at_least - MARGIN
+    near &= np.minimum.outer(sizes, sizes) >= at_least * np.maximum.outer(sizes, sizes) - 1e-9
+    found = _components_of(near)
+    for root in np.unique(found[np.bincount(found, minlength=len(found))[found] > 1]).tolist():
+        yield np.sort(ids[found == root])
+
+
+def _named(groups: list[np.ndarray]) -> pa.RecordBatch:
+    """``group, doc_id``, a group's name being a digest of its members."""
+    names = [hashlib.blake2b(group.tobytes(), digest_size=16).digest() for group in groups for _ in group]
+    return pa.record_batch({"group": pa.array(names, pa.binary()), "doc_id": pa.array(np.concatenate(groups), pa.int64())})
+
+
+def _as_bytes(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
 def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
     """``group, doc_id``: documents under one prefix whose signatures look alike.
 
     A group has at most REGION documents, and each tree puts a document in one
-    group at most.
+    group at most.  Documents that were not compared with all others under the
+    first prefix come once more, with a null group.
     """
     spark = sketched.sparkSession
 
@@ -137,31 +165,21 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
         tree, values = same[:, 0], same[:, 1:].reshape(len(same), DEPTH, 4).all(axis=2)
         prefix = np.concatenate([[0], np.where(tree, np.cumprod(values, axis=1).sum(axis=1), 0)])
         cuts = np.concatenate([np.flatnonzero(prefix < FIRST_DEPTH), [len(ids)]])
-        wide = np.flatnonzero(np.diff(cuts) > 1)
-        groups, members = [], []
-        for a, b in zip(cuts[wide].tolist(), cuts[wide + 1].tolist()):
-            for rows in _regions(prefix, a, b, FIRST_DEPTH):
-                mine, n = short[rows], sizes[rows]
-                near = np.empty((len(rows), len(rows)), bool)
-                step = max(1, (1 << 23) // (len(rows) * mine.shape[1]))
-                for i in range(0, len(rows), step):
-                    near[i: i + step] = (mine[i: i + step, None] == mine[None]).mean(axis=2) >= at_least - MARGIN
-                near &= np.minimum.outer(n, n) >= at_least * np.maximum.outer(n, n) - 1e-9
-                found = _components_of(near)
-                for root in np.unique(found[np.bincount(found, minlength=len(found))[found] > 1]).tolist():
-                    group = np.sort(ids[rows[found == root]])
-                    groups += [hashlib.blake2b(group.tobytes(), digest_size=16).digest()] * len(group)
-                    members.append(group)
-        if members:
-            yield pa.record_batch({"group": pa.array(groups, pa.binary()), "doc_id": pa.array(np.concatenate(members), pa.int64())})
+        runs = np.diff(cuts)
+        parted = runs > REGION
+        parted[[0, -1]] = True  # these may go on outside of what the task holds
+        yield pa.record_batch({"group": pa.nulls(int(runs[parted].sum()), pa.binary()), "doc_id": pa.array(ids[np.repeat(parted, runs)], pa.int64())})
+        wide = np.flatnonzero(runs > 1)
+        groups = [group for a, b in zip(cuts[wide].tolist(), cuts[wide + 1].tolist()) for rows in _regions(prefix, a, b, FIRST_DEPTH)
+                  for group in _alike(ids[rows], sizes[rows], short[rows], at_least)]
+        if groups:
+            yield _named(groups)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
-        width = 1 + 4 * DEPTH
 
         def columns(rows: pa.Table) -> tuple:
-            as_bytes = lambda name: np.frombuffer(b"".join(rows[name].to_pylist()), np.uint8).reshape(len(rows), -1)
-            return as_bytes("label"), np.asarray(rows["doc_id"]), np.asarray(rows["n"]), as_bytes("short")
+            return _as_bytes(rows["label"]), np.asarray(rows["doc_id"]), np.asarray(rows["n"]), _as_bytes(rows["short"])
 
         for batch in batches:
             held.append(batch)
@@ -181,6 +199,83 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
             .mapInArrow(walk, "group binary, doc_id long").distinct())
 
 
+def rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """``shingle, doc_id``: the rarest shingles of each document, as many as a linked one can't all lack.
+
+    Linked documents share at least ``percent`` percent of either set.  Under one
+    order of all shingles, rare ones first, they then share one of those that come
+    before the last ``percent`` percent of each set.  A shingle of one document
+    takes its place there but is left out.
+    """
+
+    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
+                yield pa.record_batch({"doc_id": part.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+                                       "shingles": pa.array(sets, pa.list_(pa.int64()))})
+
+    held = docs.select("doc_id", "text").mapInArrow(sets_of, "doc_id long, n long, shingles array<bigint>") \
+        .select("doc_id", "n", F.explode("shingles").alias("shingle"))
+    shared = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
+    ordered = held.join(shared, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
+    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
+    return ordered.select("doc_id", F.explode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("s")) \
+        .select("s.shingle", "doc_id")
+
+
+def crowded_groups(rare: DataFrame, sketched: DataFrame, at_least: float) -> DataFrame:
+    """``group, doc_id``: documents with a rare shingle in common whose signatures look alike.
+
+    ``sketched`` has the documents' ``component`` so far; shingles within one
+    component bring nothing new.  The documents of a frequent shingle are dealt to
+    cells, and every two cells meet in a task of their own.
+    """
+    spark = rare.sparkSession
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            short = [np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in batch.column("signature").to_pylist()]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": batch.column("n_shingles"),
+                                   "component": batch.column("component"), "short": pa.array(short, pa.binary())})
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        ids, sizes, short = np.asarray(rows["doc_id"]), np.asarray(rows["n"]), _as_bytes(rows["short"])
+        component = np.asarray(rows["component"])
+        place = np.stack([np.asarray(rows[c]) for c in ("shingle", "one", "two")])
+        cuts = np.concatenate([[0], 1 + np.flatnonzero((place[:, 1:] != place[:, :-1]).any(axis=0)), [len(ids)]])
+        alike = np.append((short[1:] == short[:-1]).mean(axis=1) >= at_least - MARGIN, False)
+        groups = {}
+        for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
+            if b - a > 2 and (component[a:b] != component[a]).any() or b - a == 2 and alike[a] and component[a] != component[a + 1]:
+                groups |= {group.tobytes(): group for group in _alike(ids[a:b], sizes[a:b], short[a:b], at_least)}
+        if groups:
+            yield _named(list(groups.values()))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= BUFFERED:
+                rows = pa.Table.from_batches(held)
+                key = np.stack([np.asarray(rows[c]) for c in ("shingle", "one", "two")])
+                end = int(np.flatnonzero((key != key[:, -1:]).any(axis=0))[-1]) + 1  # the last cells wait for more
+                yield from compare(rows.slice(0, end))
+                held = rows.slice(end).to_batches()
+        if sum(map(len, held)):
+            yield from compare(pa.Table.from_batches(held))
+
+    known = sketched.mapInArrow(shorten, "doc_id long, n long, component long, short binary")
+    placed = rare.join(known.select("doc_id", "component"), "doc_id")
+    mixed = placed.groupBy("shingle").agg(F.ceil(F.count("*") / CELL).cast("int").alias("cells"), F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low < high").select("shingle", "cells")
+    own = F.pmod(F.xxhash64("doc_id"), "cells").cast("int")
+    dealt = rare.join(mixed, "shingle").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("cells") - 1))) \
+        .select("shingle", "doc_id", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
+    return (dealt.join(known, "doc_id").repartition(shuffle_partitions(spark), "shingle", "one", "two")
+            .sortWithinPartitions("shingle", "one", "two", "doc_id").mapInArrow(walk, "group binary, doc_id long").distinct())
+
+
 def links_in_group(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that join all linked documents of a group, each confirmed on the full sets.
 
@@ -254,8 +349,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
      .agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("least")).select("digest", "least.*")
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
-    groups = alike_groups(distinct.drop("digest"), percent / 100)
-    found = components(confirmed_links(docs, groups, size, percent))
+    alike_groups(distinct.drop("digest"), percent / 100).write.parquet(f"{folder}/groups")
+    groups = spark.read.parquet(f"{folder}/groups")
+    confirmed_links(docs, groups.where("group IS NOT NULL"), size, percent).write.parquet(f"{folder}/links/search=1")
+    found = components(spark.read.parquet(f"{folder}/links/search=1"))
+    crowded = groups.where("group IS NULL").select("doc_id")
+    rare_shingles(docs.join(crowded, "doc_id", "left_semi"), size, percent).write.parquet(f"{folder}/rare")
+    so_far = distinct.join(crowded, "doc_id", "left_semi").join(found, F.col("doc_id") == F.col("node"), "left") \
+        .withColumn("component", F.coalesce("component", "doc_id")).select("doc_id", "n_shingles", "signature", "component")
+    more = crowded_groups(spark.read.parquet(f"{folder}/rare"), so_far, percent / 100)
+    confirmed_links(docs, more, size, percent).write.parquet(f"{folder}/links/search=2")
+    found = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component"))
     return (sketched.select("doc_id", "n_shingles", "digest").join(named, "digest", "left")

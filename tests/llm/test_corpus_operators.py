@@ -156,3 +156,26 @@ def test_labeller_finds_articles_of_unseen_pages(spark):
     rows = [(1, "u", page), (2, None, None), (3, "u", "")]
     got = {r.page_id: r.text for r in page_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string"), model).collect()}
     assert got == {1: f"Floods\n{story}", 2: "", 3: ""}
+
+
+def test_near_duplicates_in_a_crowd_are_linked(spark, monkeypatch):
+    """Texts of one template fill a region many times over; the linked pairs among them still meet."""
+    monkeypatch.setattr(near_duplicates, "REGION", 16)
+    monkeypatch.setattr(near_duplicates, "CELL", 8)
+    rng = random.Random(12)
+    template, texts = sentence(rng, 120).split(), []
+    for i in range(400):
+        own = sentence(rng, 13).split()
+        texts.append(" ".join(template + own))
+        if i % 4 == 0:
+            texts.append(" ".join(template + own[:9] + sentence(rng, 4).split()))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(6)
+    sets = [set(zip(w, w[1:], w[2:])) for w in map(str.split, texts)]
+    percent = 86
+    linked = {(i, j) for i in range(len(texts)) for j in range(i) if 100 * len(sets[i] & sets[j]) >= percent * len(sets[i] | sets[j])}
+    root = list(range(len(texts)))
+    for i, j in sorted(linked):
+        a, b = sorted((root[i], root[j]))
+        root = [a if r == b else r for r in root]
+    assert len(linked) == 100
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 3, percent).collect()} == dict(enumerate(root))
