@@ -16,6 +16,7 @@ documents, each has one of the other's among the few rarest of its own.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,12 +201,15 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
 
 
 def rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``shingle, doc_id``: the rarest shingles of each document, as many as a linked one can't all lack.
+    """``shingle, docs, doc_id, n, frequent``: the rarest shingles of each document, as many as a linked one can't all lack.
 
     Linked documents share at least ``percent`` percent of either set.  Under one
     order of all shingles, rare ones first, they then share one of those that come
     before the last ``percent`` percent of each set.  A shingle of one document
     takes its place there but is left out.
+
+    Documents that share only frequent shingles, those of more than CELL documents,
+    are linked only if these make up enough of both; ``frequent`` counts a document's.
     """
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +224,20 @@ def rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     shared = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
     ordered = held.join(shared, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
     first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    return ordered.select("doc_id", F.explode(F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))).alias("s")) \
-        .select("s.shingle", "doc_id")
+    frequent = F.size(F.filter("shared", lambda s: s["docs"] > CELL))
+    rarest = F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
+    return ordered.select("doc_id", "n", frequent.alias("frequent"), F.explode(rarest).alias("s")).select("s.shingle", "s.docs", "doc_id", "n", "frequent")
+
+
+def without_idle_shingles(rare: DataFrame, percent: int) -> DataFrame:
+    """``shingle, doc_id`` of ``rare`` without the frequent shingles that can't link a document with any other."""
+    step = F.floor(F.log("n") / -math.log(percent / 100 - 1e-6)) if percent < 100 else F.col("n")  # linked sizes are at most one step apart
+    common = rare.where(F.col("docs") > CELL).withColumn("step", step)
+    least = common.groupBy("shingle", "step").agg(F.min("n").alias("least")) \
+        .select("shingle", "least", F.explode(F.sequence(F.col("step") - 1, F.col("step") + 1)).alias("step")) \
+        .groupBy("shingle", "step").agg(F.min("least").alias("least"))
+    able = common.join(least, ["shingle", "step"]).where(percent * (F.col("n") + F.col("least")) <= (100 + percent) * F.col("frequent"))
+    return rare.where(F.col("docs") <= CELL).select("shingle", "doc_id").union(able.select("shingle", "doc_id"))
 
 
 def crowded_groups(rare: DataFrame, sketched: DataFrame, at_least: float) -> DataFrame:
@@ -357,7 +373,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rare_shingles(docs.join(crowded, "doc_id", "left_semi"), size, percent).write.parquet(f"{folder}/rare")
     so_far = distinct.join(crowded, "doc_id", "left_semi").join(found, F.col("doc_id") == F.col("node"), "left") \
         .withColumn("component", F.coalesce("component", "doc_id")).select("doc_id", "n_shingles", "signature", "component")
-    more = crowded_groups(spark.read.parquet(f"{folder}/rare"), so_far, percent / 100)
+    more = crowded_groups(without_idle_shingles(spark.read.parquet(f"{folder}/rare"), percent), so_far, percent / 100)
     confirmed_links(docs, more, size, percent).write.parquet(f"{folder}/links/search=2")
     found = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
