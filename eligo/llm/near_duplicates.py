@@ -32,6 +32,7 @@ from eligo.session import run_folder
 TREES = 12           # sorted orders
 DEPTH = 8            # signature values in a label
 FIRST_DEPTH = 2      # values that candidates share at least
+PREFIX_BYTES = 1 + 4 * FIRST_DEPTH  # of a label: its tree and first values
 REGION = 2048        # documents compared at once; larger regions take a longer prefix
 MARGIN = 0.16        # four standard deviations of a similarity estimated from the signature
 BUFFERED = 50_000    # rows of a sorted order held by a task
@@ -145,7 +146,7 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
 
     A group has at most REGION documents, and each tree puts a document in one
     group at most.  Documents that were not compared with all others under the
-    first prefix come once more, with a null group.
+    first prefix come once more, with that prefix for a group.
     """
     spark = sketched.sparkSession
 
@@ -169,7 +170,8 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
         runs = np.diff(cuts)
         parted = runs > REGION
         parted[[0, -1]] = True  # these may go on outside of what the task holds
-        yield pa.record_batch({"group": pa.nulls(int(runs[parted].sum()), pa.binary()), "doc_id": pa.array(ids[np.repeat(parted, runs)], pa.int64())})
+        rows = np.repeat(parted, runs)
+        yield pa.record_batch({"group": pa.array([row.tobytes() for row in label[rows, :PREFIX_BYTES]], pa.binary()), "doc_id": pa.array(ids[rows], pa.int64())})
         wide = np.flatnonzero(runs > 1)
         groups = [group for a, b in zip(cuts[wide].tolist(), cuts[wide + 1].tolist()) for rows in _regions(prefix, a, b, FIRST_DEPTH)
                   for group in _alike(ids[rows], sizes[rows], short[rows], at_least)]
@@ -186,7 +188,7 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
             held.append(batch)
             if sum(map(len, held)) >= BUFFERED:
                 label, *rest = columns(pa.Table.from_batches(held))
-                head = label[:, : 1 + 4 * FIRST_DEPTH]
+                head = label[:, :PREFIX_BYTES]
                 other = np.flatnonzero((head != head[-1]).any(axis=1))
                 end = int(other[-1]) + 1 if len(other) else len(label)  # rows of the last prefix wait for more
                 end = end if end >= len(label) // 2 else len(label)
@@ -367,14 +369,21 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     distinct = spark.read.parquet(f"{folder}/distinct")
     alike_groups(distinct.drop("digest"), percent / 100).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    confirmed_links(docs, groups.where("group IS NOT NULL"), size, percent).write.parquet(f"{folder}/links/search=1")
+    is_region = F.octet_length("group") == PREFIX_BYTES
+    confirmed_links(docs, groups.where(~is_region), size, percent).write.parquet(f"{folder}/links/search=1")
     found = components(spark.read.parquet(f"{folder}/links/search=1"))
-    crowded = groups.where("group IS NULL").select("doc_id")
-    rare_shingles(docs.join(crowded, "doc_id", "left_semi"), size, percent).write.parquet(f"{folder}/rare")
-    so_far = distinct.join(crowded, "doc_id", "left_semi").join(found, F.col("doc_id") == F.col("node"), "left") \
-        .withColumn("component", F.coalesce("component", "doc_id")).select("doc_id", "n_shingles", "signature", "component")
-    more = crowded_groups(without_idle_shingles(spark.read.parquet(f"{folder}/rare"), percent), so_far, percent / 100)
-    confirmed_links(docs, more, size, percent).write.parquet(f"{folder}/links/search=2")
+    named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("component"))
+    regions = groups.where(is_region).join(named.select("doc_id", "component"), "doc_id")
+    open_ = regions.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    regions.join(open_, "group", "left_semi").select("doc_id").distinct().write.parquet(f"{folder}/crowded")
+    crowded = spark.read.parquet(f"{folder}/crowded")  # those whose region is not one component already
+    docs.join(crowded, "doc_id", "left_semi").write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    rare_shingles(texts, size, percent).write.parquet(f"{folder}/rare")
+    rare = without_idle_shingles(spark.read.parquet(f"{folder}/rare"), percent)
+    more = crowded_groups(rare, named.join(crowded, "doc_id", "left_semi"), percent / 100)
+    confirmed_links(texts, more, size, percent).write.parquet(f"{folder}/links/search=2")
     found = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "doc_id").alias("component"))
