@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -136,7 +137,11 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def masked(docs: DataFrame) -> DataFrame:
-    """``docs`` with each personal span of ``text`` replaced by its kind in angle brackets."""
+    """``docs`` with each personal span of ``text`` replaced by its kind in angle brackets.
+
+    Known forms are found in the row's own text, and learned ones are looked up by
+    that text, so rows without a ``doc_id`` or with a repeated one are masked like
+    any other.  Null texts stay null; an empty table gives an empty one."""
     columns = docs.columns
     plain = docs.withColumnRenamed("spans", "_spans") if "spans" in columns else docs
 
@@ -144,16 +149,22 @@ def masked(docs: DataFrame) -> DataFrame:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             texts = batch.column(at)
-            spans = batch.column("spans")
-            touched = pc.fill_null(pc.greater(pc.list_value_length(spans), 0), False).to_pylist()
-            if any(touched):
-                changed = [mask(texts[i].as_py(), spans[i].as_py()) if hit else texts[i].as_py() for i, hit in enumerate(touched)]
+            learned = batch.column("spans").to_pylist()
+            likely = pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False).to_pylist()
+            if any(likely):
+                changed = texts.to_pylist()
+                for i in np.flatnonzero(likely).tolist():
+                    known = [{"kind": k, "start": a, "end": b} for k, a, b in known_forms(changed[i])]
+                    changed[i] = mask(changed[i], known + (learned[i] or []))
                 batch = batch.set_column(at, batch.schema.field(at), pa.array(changed, texts.type))
             yield batch.select([n for n in batch.schema.names if n != "spans"])
 
-    spans = personal_data(docs).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    same_text = F.xxhash64("text")
+    learned = (personal_data(docs.select(same_text.alias("doc_id"), "text"))
+               .select(F.col("doc_id").alias("_same_text"), F.filter("spans", lambda s: s["kind"] == "learned").alias("spans"))
+               .where(F.size("spans") > 0).dropDuplicates(["_same_text"]))
     schema = StructType(plain.schema.fields)
-    out = plain.join(spans, "doc_id", "left").select(*plain.columns, "spans").mapInArrow(run, schema)
+    out = plain.join(learned, same_text == F.col("_same_text"), "left").select(*plain.columns, "spans").mapInArrow(run, schema)
     return out.toDF(*columns)
 
 

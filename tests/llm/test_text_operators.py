@@ -121,6 +121,16 @@ def test_context_of_known_forms_finds_other_identifiers(spark):
     assert [s.kind for s in got[100]] == ["learned"] and got[101] == []
 
 
+def test_rows_without_an_own_id_are_masked(spark):
+    # Made-up customer notes for the test.
+    rows = [(None, "write to ann@mail.example.com", "x"), (1, "call +44 20 7946 0958 or bob@mail.example.com", "y"),
+            (1, "a longer note, then bob@mail.example.com", "z"), (2, None, "n"), (3, "", "e")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, spans string")
+    got = {r.spans: r.text for r in personal_data.masked(docs).collect()}
+    assert got == {"x": "write to <email>", "y": "call <phone> or <email>", "z": "a longer note, then <email>", "n": None, "e": ""}
+    assert personal_data.masked(docs.where("false")).count() == 0
+
+
 def test_quality_features_match_plain_counts(docs, texts):
     got = {r.doc_id: r for r in quality.judge_documents(docs).collect()}
     for key, text in texts.items():
