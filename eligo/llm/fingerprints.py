@@ -3,6 +3,8 @@
 A spot is a common word (an article, a preposition, an auxiliary) together with
 the next content words after it.  Prose has such spots all along; menus,
 captions and lists have few, so the set of a text's spots stands for its prose.
+Where no listed common word is near, as in other languages, code and tables,
+every word starts a spot, so that all parts of a text reach its fingerprint.
 Two texts are as alike as the Jaccard similarity of their spot sets.  Sets of
 very different size cannot be alike, so fingerprints carry a length class and
 ``likeness`` stops before reading sets whose sizes rule the wanted value out.
@@ -35,14 +37,17 @@ ANCHORS = (
 ).split()
 
 CHAIN = 2        # content words in a spot
+NEAR = 12        # a word with no common word among so many before it starts a spot itself
 LENGTH_STEP = 0.8  # sets at least this alike lie in the same or in neighbouring length classes
 
 
 def spot_sets(texts: pa.Array, anchors: np.ndarray, chain: int = CHAIN) -> list[np.ndarray]:
     """The sorted distinct spots of each text, as uint32.
 
-    The start of a text anchors a spot too.  A text of anchors only has one
-    spot for its whole word sequence; a text without letters or digits has none.
+    Common words anchor spots, and so does every word with no common word among
+    the NEAR words before it in its text.  A text too short for a spot, or of common
+    words only, has one for its whole word sequence; a text without letters or
+    digits has none.
     """
     words = find_words(texts, ALPHANUMERIC)
     n = len(words.hashes)
@@ -52,11 +57,11 @@ def spot_sets(texts: pa.Array, anchors: np.ndarray, chain: int = CHAIN) -> list[
     content = np.flatnonzero(~anchor)
     before = np.cumsum(~anchor)  # content words up to and with each word
     filled = np.flatnonzero(np.diff(words.first))
-    opening = words.first[:-1][filled]
-    at = np.concatenate([np.flatnonzero(anchor), opening])
-    owner = row[at]
-    following = np.concatenate([before[anchor], before[opening] - ~anchor[opening]])
-    spots = np.concatenate([words.hashes[anchor], np.zeros(len(opening), np.uint64)])
+    places = np.arange(n)
+    latest = np.maximum.accumulate(np.where(anchor, places, -1))  # common word at or before each word
+    lone = (latest < words.first[:-1][row]) | (places - latest > NEAR)
+    at = np.flatnonzero(anchor | lone)
+    owner, following, spots = row[at], before[at], words.hashes[at]
     whole = following + chain <= len(content)
     reach = np.where(whole, following + chain - 1, 0)
     whole &= (len(content) > 0) and (row[content[reach]] == owner) if len(content) else False

@@ -23,6 +23,7 @@ from eligo.llm.words import slices, text_bytes
 BUCKETS = 1 << 13       # hashed trigrams; one more bucket stands for none
 UNKNOWN = "und"
 AMBIGUOUS_BELOW = 0.5   # least score of a clear answer
+UNITS = 1 << 20         # a document's trigram shares are summed in whole units, so that no order of adding matters
 
 _FOLDED = np.array([b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint32)
 
@@ -98,30 +99,39 @@ def has_letters(texts: pa.Array) -> np.ndarray:
 def train(docs: DataFrame) -> Model | None:
     """Learn from all rows of ``docs`` with a ``lang`` (``text``, ``lang``); None without such rows.
 
-    Every document adds its trigram shares to its language's profile; the
-    driver sees one profile per language and task.
+    Every document adds its trigram shares to its language's profile.  Tasks sum
+    up their own documents and Spark adds these sums, so the driver gets one
+    profile per language, however many tasks there are.
     """
 
-    def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for part in slices(batch, "text"):
                 found, bounds = trigrams(part.column("text"))
-                shares = np.repeat(1 / np.maximum(np.diff(bounds), 1), np.diff(bounds))
+                share = np.repeat(1 / np.maximum(np.diff(bounds), 1), np.diff(bounds))
                 names = np.array(part.column("lang").to_pylist(), object)
                 owner = np.repeat(np.arange(len(names)), np.diff(bounds))
                 for name in set(names.tolist()):
                     mine = (names == name)[owner]
-                    counts = np.bincount(found[mine], shares[mine], BUCKETS + 1)[:BUCKETS]
+                    counts = np.bincount(found[mine], share[mine], BUCKETS + 1)[:BUCKETS]
                     sums[name] = sums.get(name, 0) + counts
-        if sums:
-            yield pa.record_batch({"lang": pa.array(list(sums)), "profile": pa.array([s.tolist() for s in sums.values()])})
-
-    rows = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
-            .mapInArrow(profile, "lang string, profile array<double>").toLocalIterator())
+        for name, counts in sums.items():
+            units = np.rint(counts * UNITS).astype(np.int64)
+            used = np.flatnonzero(units)
+            # a language without a single trigram still counts as learned
+            used = used if len(used) else np.zeros(1, np.int64)
+            yield pa.record_batch({"lang": pa.array([name] * len(used), pa.string()), "bucket": pa.array(used, pa.int32()),
+                                   "units": pa.array(units[used], pa.int64())})
+
+    summed = (docs.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", "text")
+              .mapInArrow(shares, "lang string, bucket int, units long")
+              .groupBy("lang", "bucket").agg(F.sum("units").alias("units"))
+              .groupBy("lang").agg(F.collect_list("bucket").alias("buckets"), F.collect_list("units").alias("units")))
     profiles: dict[str, np.ndarray] = {}
-    for lang, values in rows:
-        profiles[lang] = profiles.get(lang, 0) + np.array(values)
+    for lang, buckets, units in summed.collect():
+        profiles[lang] = np.zeros(BUCKETS)
+        profiles[lang][buckets] = np.array(units) / UNITS
     if not profiles:
         return None
     languages = sorted(profiles)

@@ -1,7 +1,8 @@
 """Personal data in text: known forms, and identifiers learned from their context.
 
 E-mail addresses, IP addresses, card and phone numbers have forms that rules
-find.  These finds are seeds: the words before them become patterns, and each
+find.  These finds are seeds, and so are long random-looking strings, which are
+keys and access tokens.  The words before seeds become patterns, and each
 pattern is scored by how much of what it introduces is personal.  Identifiers
 without a known form take their score from their patterns, and the patterns
 from them, for a few rounds.  Patterns of high confidence then mark further
@@ -26,13 +27,14 @@ KINDS = ("email", "ip", "card", "phone", "learned")
 ROUNDS = 3
 DOUBT = 4.0           # a pattern's score counts so many impersonal finds besides its own
 CONFIDENT = 0.6       # least score of a pattern that marks identifiers
+SECRET = "^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{32,}$"  # keys and access tokens; seeds, though no known form
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IDENTIFIER = re.compile(r"(?<![^\s=:\"'(])(?=[A-Za-z_./+-]*[0-9@])[A-Za-z0-9_@./+-]{5,64}(?![^\s\"'),.;:!?])")
+_IDENTIFIER = re.compile(r"(?<![^\s=:\"'(])(?=[A-Za-z_./+-]*[0-9@])[A-Za-z0-9_@./+-]{5,}(?![^\s\"'),.;:!?])")
 _BEFORE = re.compile(r"(\S+)\s+(\S+)[\s\"'(]*\Z|(\S+)[\s\"'(]*\Z")
 
 
@@ -103,11 +105,11 @@ def find(docs: DataFrame) -> DataFrame:
 def score_patterns(found: DataFrame) -> DataFrame:
     """``context, score`` of each pattern, from the graph of patterns and the values they introduce.
 
-    A known form scores 1.  Any other value scores the mean of its patterns,
+    A known form or a secret scores 1.  Any other value scores the mean of its patterns,
     and a pattern the mean of its values, with DOUBT impersonal ones added.
     """
     links = (found.select(F.explode("finds").alias("f")).groupBy("f.context", "f.value")
-             .agg(F.max(F.col("f.known").cast("double")).alias("known")))
+             .agg(F.max((F.col("f.known") | F.col("f.value").rlike(SECRET)).cast("double")).alias("known")))
     values = links.withColumn("score", F.col("known"))
     for step in range(ROUNDS):
         patterns = values.groupBy("context").agg((F.sum("score") / (F.count("*") + DOUBT)).alias("trust"))

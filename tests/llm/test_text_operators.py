@@ -13,7 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from eligo.llm import fingerprints, language, personal_data, pieces, quality, token_files
-from eligo.llm.words import find_words
+from eligo.llm.words import find_words, hash_of
 
 WORD = r"[^\x20\x09-\x0D]+"
 # Made-up texts for the test: none, empty, blank, odd characters, repeats, long words, identifiers.
@@ -61,6 +61,42 @@ def test_fingerprints_compare_with_edited_and_next_text(docs, texts):
     assert all(len(v) == 1 for v in by_text.values())
 
 
+def test_texts_without_listed_words_are_told_apart():
+    """Made-up Russian notes, a table and a mixed text: a change anywhere changes the spots."""
+    anchors = np.unique(np.array([hash_of(w) for w in fingerprints.ANCHORS], np.uint64))
+    russian = "Старый мост через реку закрыли утром потому что вода поднялась выше опор и город остался без дороги".split()
+    table = [f"cell{i}" for i in range(40)]
+    mixed = "The cat of the house sat on the mat".split() + table
+    for words in (russian, table, mixed):
+        first = 0 if words is not mixed else 9 + fingerprints.NEAR + 1
+        texts = [" ".join(words)] + [" ".join(words[:i] + ["new"] + words[i + 1:]) for i in range(first, len(words))]
+        sets = fingerprints.spot_sets(pa.array(texts), anchors)
+        assert all(0 < fingerprints.likeness(sets[0], s) < 1 for s in sets[1:])
+    halves = fingerprints.spot_sets(pa.array([" ".join(russian[:2] + table), " ".join(russian)]), anchors)
+    assert fingerprints.likeness(*halves) == 0
+
+
+def test_spots_match_their_definition():
+    """Texts of few made-up words against a plain reading of the rule, through chains of words instead of hashes."""
+    rng = np.random.default_rng(5)
+    anchors = np.unique(np.array([hash_of(w) for w in fingerprints.ANCHORS], np.uint64))
+    texts = [" ".join(rng.choice(["the", "of", *(f"w{k}" for k in range(30))], rng.integers(0, 60))) for _ in range(60)]
+
+    def plain(words):
+        listed = [w in ("the", "of") for w in words]
+        chains = set()
+        for i, word in enumerate(words):
+            following = [w for w, common in zip(words[i + 1:], listed[i + 1:]) if not common][:fingerprints.CHAIN]
+            if len(following) == fingerprints.CHAIN and (listed[i] or not any(listed[max(0, i - fingerprints.NEAR): i])):
+                chains.add((word, *following))
+        return chains or ({tuple(words)} if words else set())
+
+    sets, want = fingerprints.spot_sets(pa.array(texts), anchors), [plain(t.split()) for t in texts]
+    assert [len(s) for s in sets] == [len(s) for s in want]
+    for a, b, x, y in zip(sets, sets[1:], want, want[1:]):
+        assert fingerprints.likeness(a, b) == (len(x & y) / len(x | y) if x and y else float(len(x) == len(y)))
+
+
 def test_token_files_round_trip(docs, texts, spark, tmp_path):
     from tokenizers import Tokenizer
 
@@ -121,6 +157,16 @@ def test_context_of_known_forms_finds_other_identifiers(spark):
     assert [s.kind for s in got[100]] == ["learned"] and got[101] == []
 
 
+def test_context_of_access_tokens_finds_keys_of_any_form(spark):
+    # Made-up settings for the test; no key is a real one.
+    token = lambda i: hashlib.sha1(str(i).encode()).hexdigest()
+    rows = [(i, f'line {i} sets token = "{token(i)}" for tests') for i in range(30)]
+    rows += [(100, 'then token = "pa55-phrase" again'), (101, "then release 2024-11 again"), (102, f"the file {token(5000)} is new")]
+    texts, found = dict(rows), personal_data.personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = {r.doc_id: [texts[r.doc_id][s.start: s.end] for s in r.spans] for r in found}
+    assert got == {i: [token(i)] for i in range(30)} | {100: ["pa55-phrase"], 101: [], 102: []}
+
+
 def test_rows_without_an_own_id_are_masked(spark):
     # Made-up customer notes for the test.
     rows = [(None, "write to ann@mail.example.com", "x"), (1, "call +44 20 7946 0958 or bob@mail.example.com", "y"),
@@ -153,6 +199,17 @@ def test_languages_of_held_out_documents(spark):
     assert {(r.lang_pred, r.score) for r in language.identify(odd, model).collect()} == {("und", 0.0)}
 
 
+def test_language_profiles_do_not_depend_on_partitions(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001", "documents.parquet"))
+    tracker, few = spark.sparkContext.statusTracker(), language.train(docs.coalesce(1))
+    spark.sparkContext.setJobGroup("training", "language profiles of many partitions")
+    many = language.train(docs.repartition(50))
+    jobs = len(tracker.getJobIdsForGroup("training"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert few.languages == many.languages and np.allclose(few.weights, many.weights, atol=0.02)
+    assert jobs < 10
+
+
 def test_empty_tables_give_empty_results(docs, spark):
     none = docs.where("doc_id > 1000")
     file = os.path.join(os.environ["TOKENIZER_DIR"], pieces.VOCABULARY_FILE)
