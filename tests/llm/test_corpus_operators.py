@@ -75,6 +75,30 @@ def test_mix_meets_targets_and_bounds(spark):
     assert mixing.mix(docs.where("doc_id < 0")).count() == 0
 
 
+def test_mix_counts_repeated_rows_each_for_itself(spark):
+    rows = [(7, "one two three", "a")] * 5 + [(None, "four five", "b")] * 3 + [(8, None, None)]
+    got = mixing.mix(spark.createDataFrame(rows, "doc_id long, text string, source string"), block=4).collect()
+    assert len(got) == 9 and all(r.taken <= 3 * r.size for r in got)
+    for source in "ab":
+        mine = [r for r in got if r.source == source]
+        assert abs(sum(r.taken for r in mine) - mine[0].target) <= 1
+
+
+def test_stages_keep_the_columns_of_documents(spark):
+    """Columns called like those the stages add come through unchanged, and rows without an id stay."""
+    rng = random.Random(21)
+    rows = [(i or None, sentence(rng, 60), "en", f"s{i % 2}", i, f"t{i}", i / 2) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, copy long, times string, score double")
+    known = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert known.schema.names == docs.schema.names and sorted(map(tuple, known.collect()), key=str) == sorted(rows, key=str)
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs.union(docs.where("doc_id = 3").withColumn("doc_id", F.lit(99).cast("long"))), "")
+    assert sorted(map(tuple, single.collect()), key=str) == sorted(rows, key=str)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert {tuple(r) for r in mixed} <= set(rows) and mixed[0].__fields__ == docs.columns
+    for _, stage in corpus_pipeline.STAGES[:2] + corpus_pipeline.STAGES[3:4]:
+        assert stage(spark, docs.where("false"), "").count() == 0
+
+
 def test_mixed_documents_meet_targets_with_long_texts(spark):
     rng = random.Random(9)
     rows = [(i, "word " * rng.randint(1500, 4000), s) for i, s in enumerate("abc" * 300)]
