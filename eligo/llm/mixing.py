@@ -3,8 +3,10 @@
 Each source's words form one stream, packed into blocks of fixed length.  A
 source that should give more words than it has is read again from the start;
 what is left over comes from a pseudorandom selection of its blocks.  Every
-block drawn is a slot of the mix, and slots fall to output shards at random,
-so that a shard's counts by source are a multinomial draw.
+block drawn is a slot of the mix.  Each output shard draws how many slots every
+source gives it: a multinomial draw, on condition that the shards together meet
+the sources' targets.  The mix is written shard by shard, and what it takes from
+each document is counted from there.
 """
 
 from __future__ import annotations
@@ -107,6 +109,21 @@ def slots(targets: DataFrame, block: int = BLOCK_WORDS, shard: int = SHARD_WORDS
                     F.pmod(F.xxhash64("source", "pass", "index", F.lit(5)), "shards").alias("shard")))
 
 
+def draw_mix(targets: DataFrame, path: str, block: int = BLOCK_WORDS, shard: int = SHARD_WORDS) -> DataFrame:
+    """Write the mix to ``path`` and return it: ``shard, slot, source, pass, index, words``.
+
+    ``slot`` is the place of a block in its shard, where the sources are shuffled."""
+    dealt = slots(targets, block, shard)
+    order = Window.partitionBy("shard").orderBy(F.xxhash64("source", "pass", "index", F.lit(11)), "source", "pass", "index")
+    dealt.withColumn("slot", F.row_number().over(order)).select("shard", "slot", "source", "pass", "index", "words").write.parquet(path)
+    return dealt.sparkSession.read.parquet(path)
+
+
+def shard_counts(mixed: DataFrame) -> DataFrame:
+    """``shard, source, blocks, words``: what every shard of a mix drew from each source."""
+    return mixed.groupBy("shard", "source").agg(F.count(F.lit(1)).alias("blocks"), F.sum("words").alias("words"))
+
+
 def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK_WORDS) -> DataFrame:
     """``doc_id, source, size, source_size, target, taken`` for every row of ``docs``.
 
@@ -122,7 +139,7 @@ def mix(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, block: int = BLOCK_
     sized = spark.read.parquet(f"{folder}/sizes")
     source_targets(sized, weights).write.parquet(f"{folder}/targets")
     targets = spark.read.parquet(f"{folder}/targets")
-    drawn = (slots(targets, block).groupBy("source", "index")
+    drawn = (draw_mix(targets, f"{folder}/mix", block).groupBy("source", "index")
              .agg(F.collect_list("words").alias("draws")))  # one entry for each pass
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
     pieces = (packed(sized).withColumn("index", F.explode(F.sequence(first, last)))

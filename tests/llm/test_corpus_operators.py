@@ -182,6 +182,21 @@ def test_labeller_finds_articles_of_unseen_pages(spark):
     assert got == {1: f"Floods\n{story}", 2: "", 3: ""}
 
 
+def test_shards_of_a_mix_draw_from_all_sources(spark, tmp_path):
+    targets = spark.createDataFrame([("a", 60_000, 60_000.0), ("b", 30_000, 30_000.0), (None, 5_000, 15_000.0)], "source string, source_size long, target double")
+    mixed = mixing.draw_mix(targets, f"{tmp_path}/mix", block=10, shard=5_000)
+    counts = {(r.shard, r.source): r.blocks for r in mixing.shard_counts(mixed).collect()}
+    shards = {shard for shard, _ in counts}
+    assert len(shards) == 21
+    for source, blocks_drawn in (("a", 6000), ("b", 3000), (None, 1500)):
+        drawn = [counts.get((shard, source), 0) for shard in shards]
+        mean = blocks_drawn / len(shards)
+        spread = sum((n - mean) ** 2 for n in drawn) / mean  # near the number of shards for a multinomial draw, 0 for fixed shares
+        assert sum(drawn) == blocks_drawn and 5 < spread < 60
+    places = mixed.groupBy("shard").agg(F.count(F.lit(1)).alias("n"), F.count_distinct("slot").alias("d"), F.max("slot").alias("top")).collect()
+    assert all(r.n == r.d == r.top for r in places)
+
+
 def test_near_duplicates_in_a_crowd_are_linked(spark, monkeypatch):
     """Texts of one template fill a region many times over; the linked pairs among them still meet."""
     monkeypatch.setattr(near_duplicates, "REGION", 16)
