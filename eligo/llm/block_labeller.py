@@ -30,20 +30,27 @@ _buckets: dict[tuple[str, int], int] = {}
 
 
 def features(found: list[Block]) -> np.ndarray:
-    """One row per block: hashed path, hashed first and last words, and measures of its text."""
-    x = np.zeros((len(found), PATH_SIZE + WORD_SIZE + 6), np.float32)
+    """One row per block: hashed path, hashed words of its ends, shares of those between, and measures of its text."""
+    x = np.zeros((len(found), PATH_SIZE + 2 * WORD_SIZE + 6), np.float32)
     for i, block in enumerate(found):
         words = block.text.split(" ")
         marked = [(w, PATH_SIZE) for w in block.path]
-        marked += [(w.lower().strip(".,:;!?"), WORD_SIZE) for w in (words if len(words) <= 12 else words[:6] + words[-6:])]
-        for key in marked:
+        marked += [(w.lower().strip(".,:;!?"), WORD_SIZE) for w in words]
+        for at, key in enumerate(marked, -len(block.path)):
             place = _buckets.get(key)
             if place is None:
                 place = _bucket(*key)
                 if len(_buckets) < 100_000:
                     _buckets[key] = place
-            x[i, place if key[1] == PATH_SIZE else PATH_SIZE + place] = 1
+            if key[1] == PATH_SIZE:
+                x[i, place] = 1
+                continue
+            if at < 6 or at >= len(words) - 6:
+                x[i, PATH_SIZE + place] = 1
+            else:
+                x[i, PATH_SIZE + WORD_SIZE + place] += 1
         x[i, PATH_SIZE: PATH_SIZE + WORD_SIZE] /= max(4, min(len(words), 12))
+        x[i, PATH_SIZE + WORD_SIZE: PATH_SIZE + 2 * WORD_SIZE] /= max(4, len(words) - 12)
         x[i, -6:] = (min(len(words), 100) / 25, block.linked, block.text[-1] in ".!?\"”»", i / max(1, len(found) - 1), 1,
                      len(words) < 5)
     return x

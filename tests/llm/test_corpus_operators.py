@@ -182,6 +182,14 @@ def test_labeller_finds_articles_of_unseen_pages(spark):
     assert got == {1: f"Floods\n{story}", 2: "", 3: ""}
 
 
+def test_every_word_of_a_block_counts():
+    """Two long blocks that differ only in their middle are not the same to the labeller."""
+    ends = "one two three four five six"
+    shown = [blocks(f"<p>{ends} {middle} {ends}</p>") for middle in ("river bridge water " * 5, "cookies consent accept " * 5)]
+    first, second = map(block_labeller.features, shown)
+    assert (first != second).any()
+
+
 def test_shards_of_a_mix_draw_from_all_sources(spark, tmp_path):
     targets = spark.createDataFrame([("a", 60_000, 60_000.0), ("b", 30_000, 30_000.0), (None, 5_000, 15_000.0)], "source string, source_size long, target double")
     mixed = mixing.draw_mix(targets, f"{tmp_path}/mix", block=10, shard=5_000)
