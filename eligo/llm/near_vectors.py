@@ -1,11 +1,14 @@
-"""Near-duplicate vectors: small-world graphs over random shards, searched from every shard.
+"""Near-duplicate vectors: small-world graphs over neighbourhoods, searched by what lies near.
 
-Distinct vectors are dealt to shards.  A shard first sets its crowds apart: many
+A sample of the distinct vectors serves as pivots, and a vector's home is the shard of
+the pivot most like it.  A shard first sets its crowds apart: many
 vectors around one centre, so close to it that any two of them must be linked.
 The rest forms a navigable small-world graph.  The graph's recall is audited with
 a made neighbour of every vector, just as far off as a link may reach; the beam is
 widened until the audit passes, and the few vectors that it still misses are
-compared with everything.  Every pair of shards then searches each other.  Links count only if
+compared with everything.  Each shard is then searched by its own vectors and by its
+guests: those of later shards that lie close enough to the border for a link across it.
+So a vector meets few shards, however many there are.  Links count only if
 the cosine confirms them, save those that a crowd's geometry proves.
 """
 
@@ -24,8 +27,9 @@ from eligo.llm.vector_graph import SLOTS, Graph, layer_sizes
 from eligo.operators.components import components
 from eligo.session import run_folder
 
-SHARDS = 4            # at least
-SHARD = 1 << 18       # distinct vectors in a shard, about
+SHARD = 1 << 13       # distinct vectors for each pivot, about
+BORDER = 3            # standard deviations of a linked vector's offset across a border that guests may lie behind it
+GUESTS = 1 << 16      # guests that search a shard in one task, about
 SAMPLE = 256          # vectors of a shard that are tried as members of a crowd
 CROWD = 32            # linked vectors that make a crowd
 PIECE = 1024          # members of a crowd kept in one row
@@ -195,39 +199,88 @@ class Shard:
         return query[linked], node[linked]
 
 
-def _links(one: Shard, two: Shard, at_least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``a, b, links`` between two shards, or inside one: how many vectors ``a`` is
+@dataclass
+class Guests:
+    """Vectors of later shards that search a shard."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    units: np.ndarray
+
+
+def _none(ids: np.ndarray) -> np.ndarray:
+    return np.full(len(ids), -1)
+
+
+def _meet(crowd: Crowd, others: Crowd | Guests | Shard, at_least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    theirs, mine = crowd.meet(others.units, others.copies, at_least)
+    ids = others.ids
+    yield ids[theirs > 0], _none(ids[theirs > 0]), theirs[theirs > 0]
+    yield crowd.ids[mine > 0], _none(crowd.ids[mine > 0]), mine[mine > 0]
+    yield ids[theirs > 0], np.full((theirs > 0).sum(), crowd.ids[0]), 0 * ids[theirs > 0]
+
+
+def _met(shard: Shard, query: np.ndarray, node: np.ndarray, others: Guests | Shard) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    yield others.ids[query], _none(query), shard.copies[node]
+    yield shard.ids[node], _none(node), others.copies[query]
+    yield others.ids[query], shard.ids[node], 0 * node
+
+
+def links_inside(shard: Shard, at_least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``a, b, links`` between a shard's own vectors: how many vectors ``a`` is
     linked with, copies counted, or (``links`` 0) two linked vectors."""
-    none = lambda ids: np.full(len(ids), -1)
-    if one.graph and two.graph:
-        query, node = one.within(two.units, at_least)
-        if one is not two:
-            more, back = two.within(one.units, at_least)
-            query, node = np.concatenate([query, back]), np.concatenate([node, more])
-        else:
-            query, node = np.maximum(query, node), np.minimum(query, node)
-        pairs = np.unique(np.stack([query, node]), axis=1)
-        query, node = pairs[:, pairs[0] != pairs[1]] if one is two else pairs
-        yield two.ids[query], none(query), one.copies[node]
-        yield one.ids[node], none(node), two.copies[query]
-        yield two.ids[query], one.ids[node], 0 * node
-
-    def meet(crowd: Crowd, ids: np.ndarray, copies: np.ndarray, units: np.ndarray):
-        theirs, mine = crowd.meet(units, copies, at_least)
-        yield ids[theirs > 0], none(ids[theirs > 0]), theirs[theirs > 0]
-        yield crowd.ids[mine > 0], none(crowd.ids[mine > 0]), mine[mine > 0]
-        yield ids[theirs > 0], np.full((theirs > 0).sum(), crowd.ids[0]), 0 * ids[theirs > 0]
-
-    for i, crowd in enumerate(one.crowds):
-        if one is two:
-            others = crowd.copies.sum() - crowd.copies
-            yield crowd.ids[others > 0], none(crowd.ids[others > 0]), others[others > 0]
-            yield crowd.ids, np.full(len(crowd.ids), crowd.ids[0]), 0 * crowd.ids
-        for other in two.crowds[i + 1 if one is two else 0:]:
-            yield from meet(crowd, other.ids, other.copies, other.units)
-    for here, there in ((one, two), (two, one))[: 1 if one is two else 2]:
-        for crowd in here.crowds if there.graph else ():
-            yield from meet(crowd, there.ids, there.copies, there.units)
+    if shard.graph:
+        query, node = shard.within(shard.units, at_least)
+        pairs = np.unique(np.stack([np.maximum(query, node), np.minimum(query, node)]), axis=1)
+        yield from _met(shard, *pairs[:, pairs[0] != pairs[1]], shard)
+    for i, crowd in enumerate(shard.crowds):
+        others = crowd.copies.sum() - crowd.copies
+        yield crowd.ids[others > 0], _none(crowd.ids[others > 0]), others[others > 0]
+        yield crowd.ids, np.full(len(crowd.ids), crowd.ids[0]), 0 * crowd.ids
+        for other in [*shard.crowds[i + 1:], *([shard] if shard.graph else [])]:
+            yield from _meet(crowd, other, at_least)
+
+
+def links_with(shard: Shard, guests: Guests, at_least: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The same between a shard's vectors and its guests."""
+    if shard.graph:
+        query, node = np.unique(np.stack(shard.within(guests.units, at_least)), axis=1)
+        yield from _met(shard, query, node, guests)
+    for crowd in shard.crowds:
+        yield from _meet(crowd, guests, at_least)
+
+
+def placed(distinct: DataFrame, pivots: dict[int, np.ndarray], kind: str, at_least: float) -> DataFrame:
+    """``distinct`` with ``dim, shard, guest``: each vector once in its home, and once
+    as a guest in every earlier shard whose border is near.
+
+    ``pivots`` has the unit vectors for each ``dim``.  The border of two shards is the plane
+    halfway between their pivots.  Two linked vectors lie at most ``reach`` apart, and across a
+    given border usually far less: ``reach`` spreads over all dimensions."""
+    reach = np.sqrt(2 - 2 * at_least)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            dims = np.asarray(pc.binary_length(batch.column("vector")))
+            for dim in np.unique(dims).tolist():
+                part = batch.filter(pa.array(dims == dim))
+                units = _unit(np.frombuffer(b"".join(part.column("vector").to_pylist()), kind).reshape(len(part), -1))
+                centres = pivots.get(dim, units[:0])
+                row, shard, guest = np.arange(len(part)), np.zeros(len(part), np.int64), np.zeros(len(part), bool)
+                if len(centres) > 1:
+                    likeness = units @ centres.T
+                    shard = likeness.argmax(axis=1)
+                    apart = np.linalg.norm(centres[:, None] - centres[None], axis=2)
+                    behind = likeness[row, shard][:, None] - likeness
+                    near = behind <= min(1, BORDER / np.sqrt(units.shape[1])) * reach * apart[shard] + SLACK
+                    other, place_ = np.nonzero(near & (np.arange(len(centres)) < shard[:, None]))
+                    row, shard, guest = np.concatenate([row, other]), np.concatenate([shard, place_]), np.repeat([False, True], [len(row), len(other)])
+                taken = part.take(pa.array(row))
+                yield pa.record_batch({**{c: taken.column(c) for c in ("key", "vec_id", "copies", "vector")}, "dim": pa.array(np.full(len(row), dim), pa.int32()),
+                                       "shard": pa.array(shard, pa.int32()), "guest": pa.array(guest)})
+
+    return distinct.select("key", "vec_id", "copies", "vector").mapInArrow(
+        place, "key string, vec_id long, copies long, vector binary, dim int, shard int, guest boolean")
 
 
 def near_vectors(vectors: DataFrame, at_least: float = 0.95) -> DataFrame:
@@ -252,22 +305,30 @@ def near_vectors(vectors: DataFrame, at_least: float = 0.95) -> DataFrame:
     (rows.where("key IS NOT NULL").groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
      .write.parquet(f"{folder}/distinct"))
     distinct = spark.read.parquet(f"{folder}/distinct")
-    shards = max(SHARDS, -(-distinct.count() // SHARD))
-    dealt = distinct.withColumn("dim", F.octet_length("vector")).withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)).cast("int"))
-    dealt.groupBy("dim", "shard").applyInArrow(index_shard(at_least, kind), _INDEX).write.parquet(f"{folder}/index")
-
-    def link(rows: pa.Table) -> pa.Table:
-        one, two = rows["one"][0].as_py(), rows["two"][0].as_py()
-        first = Shard(rows.filter(pc.equal(rows["shard"], one)), kind)
-        second = first if one == two else Shard(rows.filter(pc.equal(rows["shard"], two)), kind)
-        parts = list(_links(first, second, at_least))
+    pivots: dict[int, list] = {}  # one vector in SHARD, by chance
+    for row in distinct.where(F.pmod(F.xxhash64("key"), F.lit(SHARD)) == 0).orderBy("key").select("vector").collect():
+        pivots.setdefault(len(row.vector), []).append(np.frombuffer(row.vector, kind))
+    placed(distinct, {dim: _unit(np.stack(found)) for dim, found in pivots.items()}, kind, at_least).write.partitionBy("guest").parquet(f"{folder}/placed")
+    dealt = spark.read.schema("key string, vec_id long, copies long, vector binary, dim int, shard int, guest boolean").parquet(f"{folder}/placed")
+    dealt.where(~F.col("guest")).drop("guest").groupBy("dim", "shard").applyInArrow(index_shard(at_least, kind), _INDEX).write.parquet(f"{folder}/index")
+
+    def link(index: pa.Table, guests: pa.Table) -> pa.Table:
+        shard, parts = Shard(index, kind), []
+        if index["part"][0].as_py() == 0:
+            parts += links_inside(shard, at_least)
+        if len(guests):
+            units = _unit(np.frombuffer(b"".join(guests["vector"].to_pylist()), kind).reshape(len(guests), -1))
+            parts += links_with(shard, Guests(np.asarray(guests["vec_id"]), np.asarray(guests["copies"]), units), at_least)
         columns = [np.concatenate([np.zeros(0, np.int64), *(p[i] for p in parts)]) for i in range(3)]
-        return pa.table({name: pa.array(c.astype(np.int64)) for name, c in zip("ab", columns)} | {"links": pa.array(columns[2].astype(np.int64))})
-
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(shards - 1)), lambda s: F.struct(
-        F.least(s, "shard").alias("one"), F.greatest(s, "shard").alias("two")))
-    (spark.read.parquet(f"{folder}/index").withColumn("pair", F.explode(pairs)).select("*", "pair.*").drop("pair")
-     .groupBy("dim", "one", "two").applyInArrow(link, _FOUND).write.parquet(f"{folder}/found"))
+        return pa.table({name: pa.array(c.astype(np.int64)) for name, c in zip(("a", "b", "links"), columns)})
+
+    guests = dealt.where("guest").drop("guest")
+    tasks = guests.groupBy("dim", "shard").agg(F.ceil(F.count("*") / GUESTS).cast("int").alias("parts"))
+    place = ["dim", "shard", "part"]
+    searched = spark.read.parquet(f"{folder}/index").join(F.broadcast(tasks), ["dim", "shard"], "left") \
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))).drop("parts")
+    guests = guests.join(F.broadcast(tasks), ["dim", "shard"]).withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).drop("parts", "key")
+    searched.groupBy(*place).cogroup(guests.groupBy(*place)).applyInArrow(link, _FOUND).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
     counts = found.where("links > 0").groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("links"))
     groups = components(found.where("links = 0 AND a != b").select("a", "b")).withColumnRenamed("node", "vec_id")

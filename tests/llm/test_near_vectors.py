@@ -2,7 +2,8 @@
 
 import numpy as np
 
-from eligo.llm.near_vectors import Crowd, near_vectors
+from eligo.llm import near_vectors as near_vectors_module
+from eligo.llm.near_vectors import Crowd, near_vectors, placed
 
 
 def test_links_match_all_pairs(spark):
@@ -42,3 +43,32 @@ def test_a_crowd_counts_links_without_all_pairs():
     linked = others @ crowd.units.T >= 0.95
     assert 0 < linked.mean() < 1
     assert theirs.tolist() == (linked @ crowd.copies).tolist() and mine.tolist() == (copies @ linked).tolist()
+
+
+def test_a_vector_meets_few_shards_and_no_link_is_parted(spark):
+    rng = np.random.default_rng(6)
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    vectors, pivots = unit(rng.normal(size=(3000, 6))), unit(rng.normal(size=(100, 6)))
+    rows = [(str(i), i, 1, v.tobytes()) for i, v in enumerate(vectors)]
+    distinct = spark.createDataFrame(rows, "key string, vec_id long, copies long, vector binary")
+    dealt = placed(distinct, {48: pivots}, "<f8", 0.95).select("vec_id", "shard", "guest").toPandas()
+    home = dealt[~dealt.guest].set_index("vec_id").shard.sort_index()
+    assert home.index.tolist() == list(range(3000)) and home.nunique() > 90
+    meets = set(zip(dealt.vec_id, dealt.shard))
+    one, two = np.nonzero(np.triu(vectors @ vectors.T >= 0.95, 1))
+    assert len(one) > 1000
+    assert all((a, home[b]) in meets or (b, home[a]) in meets for a, b in zip(one.tolist(), two.tolist()))
+    assert len(dealt) < 20 * len(vectors)
+
+
+def test_links_across_shards_are_counted_once(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors_module, "SHARD", 100)
+    monkeypatch.setattr(near_vectors_module, "GUESTS", 50)
+    rng = np.random.default_rng(8)
+    vectors = rng.normal(size=(1500, 5))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: r.n_links for r in near_vectors(table).collect()}
+    found = np.array([got[i] for i in range(len(vectors))])
+    assert (found <= linked).all() and found.sum() >= 0.99 * linked.sum()
