@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eligo import feeds
@@ -49,12 +49,13 @@ def preview_table(spark: SparkSession, folder: str, n: int = PREVIEW_ROWS) -> Da
 def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     tables = {f.validated: validated(spark, folder, f) for f in feeds.FEEDS}
     tables["customer_master_validated"] = tagged_customers(spark, folder)
-    tables["decision_output"] = dec_jobs.eligibility_decisions(spark, folder)
     return tables
 
 
-def _for_role(name: str, table: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
-    """(published copy, one-row frame telling whether masking changed a value)."""
+def _for_role(name: str, table: DataFrame, role: str) -> tuple[DataFrame, Column]:
+    """(published copy, whether masking changed a value)."""
+    if role in gov.PRIVILEGED_ROLES:
+        return table, F.lit(False)
     if name == "decision_output":
         masked = gov.mask_decisions(table, role)
         changed = F.col("decision_details") != gov.masked_payload(F.col("decision_details"))
@@ -63,22 +64,22 @@ def _for_role(name: str, table: DataFrame, role: str) -> tuple[DataFrame, DataFr
         changed = F.lit(False)
         for c in gov.tagged_columns(table):
             changed = changed | F.col(c).isNull() | (F.col(c) != F.lit(gov.MASK))
-    if role in gov.PRIVILEGED_ROLES:
-        changed = F.lit(False)
-    flag = table.agg(F.coalesce(F.max(changed.cast("int")), F.lit(0)) == 1)
-    return masked, flag
+    return masked, table.agg(F.coalesce(F.max(changed.cast("int")), F.lit(0)) == 1).scalar()
 
 
-def publish_tables(spark: SparkSession, folder: str, target: str) -> list[tuple[str, str, str, DataFrame]]:
+def publish_tables(spark: SparkSession, folder: str, target: str) -> list[tuple[str, str, str, Column]]:
     """Write under ``target/<role>/<table>`` exactly the tables each role may
     read, already masked; nothing is written for a role with no tables."""
     sources = _sources(spark, folder)
     written = []
     # Each source is computed once: the first unmasked copy written serves as
-    # the source of every later role's copy.
+    # the source of every later role's copy, and the decisions are made from such copies.
     materialized: dict[str, DataFrame] = {}
     for role, names in gov.ROLE_TABLES.items():
         for name in names:
+            if name == "decision_output" and name not in materialized:
+                stored = {f.name: materialized.get(f.validated, sources[f.validated]) for f in feeds.FEEDS}
+                sources[name] = dec_jobs.decisions_from(stored, dec_jobs.AS_OF)
             source = materialized.get(name, sources[name])
             copy, flag = _for_role(name, source, role)
             path = f"{target}/{role}/{name}"
@@ -96,7 +97,7 @@ def publish_for_role(spark: SparkSession, folder: str, target: str | None = None
     rows = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(role).alias("role"), F.lit(name).alias("table_name"), "rows",
-                flag.scalar().alias("masked"))
+                flag.alias("masked"))
         for role, name, path, flag in publish_tables(spark, folder, target)
     ]
     return reduce(DataFrame.unionByName, rows)

@@ -71,3 +71,8 @@ def test_publish_writes_only_allowed_tables(spark, tmp_path):
     names = {json.loads(r.decision_details).get("customer_name") for r in sales.collect()}
     assert names == {gov.MASK}
     assert result[("SALESPERSON", "decision_output")][0] == result[("MANAGER", "decision_output")][0]
+
+
+def test_publishing_reads_the_landed_rows_only_to_write_the_tables(spark):
+    report = governance.publish_for_role(spark, folder("sf0.001"))
+    assert folder("sf0.001") not in report._jdf.queryExecution().toString()
