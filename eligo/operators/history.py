@@ -51,12 +51,13 @@ def profile_periods(history: DataFrame) -> DataFrame:
 
 
 def first_landed_claims(cleaned_claims: DataFrame) -> DataFrame:
-    """Each claim as it first landed, with ``filed_at``."""
+    """Each claim as it first landed, with ``filed_at``, and its latest fraud label."""
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), F.col("ingestion_timestamp"))
     first = F.when(F.col("reject_reason").isNull(), F.struct((-micros).alias("t"), "file_name", "record"))
     values = F.struct(F.col("ingestion_timestamp").alias("filed_at"), "customer_id", "claim_date", "claim_amount", "product_family")
-    return cleaned_claims.groupBy("claim_id").agg(F.max_by(values, first).alias("v"), F.max(first).alias("first")) \
-        .filter(F.col("first").isNotNull()).select("claim_id", "v.*")
+    latest = F.when(F.col("reject_reason").isNull(), F.struct("ingestion_timestamp", "file_name", "record"))
+    return cleaned_claims.groupBy("claim_id").agg(F.max_by(values, first).alias("v"), F.max(first).alias("first"), F.max_by("is_fraud", latest).alias("is_fraud")) \
+        .filter(F.col("first").isNotNull()).select("claim_id", "v.*", "is_fraud")
 
 
 def earlier_claims(filed: DataFrame) -> DataFrame:
@@ -69,18 +70,18 @@ def earlier_claims(filed: DataFrame) -> DataFrame:
                 F.sum("amount").over(before).cast("decimal(38,0)").alias("earlier_amount"))
 
 
-def claim_features(filed: DataFrame, history: DataFrame, final: DataFrame) -> DataFrame:
+def claim_features(filed: DataFrame, history: DataFrame) -> DataFrame:
     """Every claim with what was known of its customer when it was filed.
 
     Claims meet the history per customer and load run, so the many claims of one
-    run share one lookup."""
-    moments = earlier_claims(filed)
-    facts = [F.col(f"{table}.{fact}").alias(fact) for table, own in FACTS.items() for fact in own]
-    known = moments.join(history, "customer_id", "left").filter(
-        F.col("at").isNull() | ((F.col("at") <= F.col("filed_at")) & (F.col("until").isNull() | (F.col("filed_at") < F.col("until"))))) \
-        .select("customer_id", "filed_at", *facts)
-    context = moments.join(known, ["customer_id", "filed_at"], "left")
-    return filed.join(context, ["customer_id", "filed_at"], "left").join(final.select("claim_id", "is_fraud"), "claim_id", "left").select(
+    run share one lookup.  Both are sorted together once, and a run takes the last facts before it."""
+    facts = F.struct(*[F.col(f"{table}.{fact}").alias(fact) for table, own in FACTS.items() for fact in own])
+    moments = earlier_claims(filed).withColumnRenamed("filed_at", "at").withColumn("filed", F.lit(True))
+    known = history.select("customer_id", "at", facts.alias("facts"), F.lit(False).alias("filed"))
+    so_far = Window.partitionBy("customer_id").orderBy("at", "filed").rowsBetween(Window.unboundedPreceding, 0)
+    context = moments.unionByName(known, allowMissingColumns=True).withColumn("facts", F.last("facts", ignorenulls=True).over(so_far)) \
+        .filter("filed").select("customer_id", F.col("at").alias("filed_at"), "earlier_claims", "earlier_amount", "facts.*")
+    return filed.join(context, ["customer_id", "filed_at"], "left").select(
         "claim_id", "filed_at", "customer_id", "claim_date", "claim_amount", "product_family", "dob", "city", "kyc_level", "on_watchlist",
         F.coalesce("earlier_claims", F.lit(0)).cast("bigint").alias("earlier_claims"),
         F.coalesce("earlier_amount", F.lit(0)).cast("decimal(38,0)").alias("earlier_amount"), "is_fraud")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eligo import feeds
 from eligo.operators import history
-from eligo.plans.silver import cleaned, validated
+from eligo.plans.silver import cleaned
 
 
 def _states(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,4 +22,4 @@ def claim_features_as_known(spark: SparkSession, folder: str) -> DataFrame:
     """Every claim with what was known about its customer when it first landed, and
     its final fraud label, to train models that don't look ahead."""
     filed = history.first_landed_claims(cleaned(spark, folder, feeds.CLAIMS_HISTORY))
-    return history.claim_features(filed, _states(spark, folder), validated(spark, folder, feeds.CLAIMS_HISTORY))
+    return history.claim_features(filed, _states(spark, folder))

@@ -35,3 +35,10 @@ def test_log_scan_reads_only_needed_columns(spark):
 def test_small_dimensions_do_not_shuffle_the_log(spark):
     plan = physical(mart.resolve_surrogate_keys(spark, folder("sf0.01")))
     assert "hashpartitioning(policy_code" not in plan and plan.count("BroadcastHashJoin") >= 2
+
+
+def test_claim_features_join_once(spark):
+    from eligo.plans.history import claim_features_as_known
+
+    plan = claim_features_as_known(spark, folder("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
