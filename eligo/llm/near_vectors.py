@@ -8,7 +8,8 @@ a made neighbour of every vector, just as far off as a link may reach; the beam
 widened until the audit passes, and the few vectors that it still misses are
 compared with everything.  Each shard is then searched by its own vectors and by its
 guests: those of later shards that lie close enough to the border for a link across it.
-So a vector meets few shards, however many there are.  Links count only if
+So a vector meets some of the shards, not all; where vectors point everywhere
+alike, their number still rises slowly with that of all shards.  Links count only if
 the cosine confirms them, save those that a crowd's geometry proves.
 """
 
