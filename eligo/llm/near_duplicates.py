@@ -37,6 +37,8 @@ REGION = 2048        # documents compared at once; larger regions take a longer
 MARGIN = 0.16        # four standard deviations of a similarity estimated from the signature
 BUFFERED = 50_000    # rows of a sorted order held by a task
 CELL = REGION // 2   # documents of one rare shingle that meet those of another cell at once
+COUNTERS = 1 << 18   # shingles are counted by so many of their hashes' values
+ID_BITS = 1 << 24    # of the bitmap that tells which texts are wanted
 
 _MULTIPLIERS = np.random.default_rng(11).integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -202,33 +204,74 @@ def alike_groups(sketched: DataFrame, at_least: float) -> DataFrame:
             .mapInArrow(walk, "group binary, doc_id long").distinct())
 
 
+def with_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, text`` of ``docs`` joined with ``wanted`` by ``doc_id``.
+
+    Most texts are not wanted.  A bitmap of hashed ids, whose size is bounded, sorts
+    them out where they are read, so that few texts are shuffled for the join.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(ID_BITS)).alias("place")
+    bits = wanted.select(place).groupBy(F.floor(F.col("place") / 64).alias("word")).agg(F.expr("bit_or(shiftleft(1L, cast(place % 64 AS int)))").alias("bits"))
+    likely = docs.select("doc_id", "text", place).withColumn("word", F.floor(F.col("place") / 64)) \
+        .join(F.broadcast(bits), "word").where(F.getbit("bits", (F.col("place") % 64).cast("int")) == 1)
+    return likely.select("doc_id", "text").join(wanted, "doc_id")
+
+
+def shingle_counts(docs: DataFrame, size: int) -> np.ndarray:
+    """For each value of a shingle's upper bits, in how many documents such shingles stand, or a little more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                for s in shingle_sets(part.column("text"), size):
+                    np.add.at(counts, _counter(s), 1)
+        seen = np.flatnonzero(counts)
+        yield pa.record_batch({"counter": pa.array(seen, pa.int64()), "docs": pa.array(counts[seen], pa.int64())})
+
+    found = docs.select("text").mapInArrow(run, "counter long, docs long").groupBy("counter").agg(F.sum("docs").alias("docs")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[np.asarray(found["counter"])] = np.asarray(found["docs"])
+    return counts
+
+
+def _counter(shingles: np.ndarray) -> np.ndarray:
+    return (shingles >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
+
+
 def rare_shingles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``shingle, docs, doc_id, n, frequent``: the rarest shingles of each document, as many as a linked one can't all lack.
 
-    Linked documents share at least ``percent`` percent of either set.  Under one
-    order of all shingles, rare ones first, they then share one of those that come
-    before the last ``percent`` percent of each set.  A shingle of one document
-    takes its place there but is left out.
+    Linked documents share at least ``percent`` percent of either set.  Under any one
+    order of all shingles they then share one of those that come before the last
+    ``percent`` percent of each set.  Shingles are ordered by ``docs``, their number of
+    documents as ``shingle_counts`` has it, so that few documents meet over each.  A
+    shingle of one document takes its place there but is left out.
 
     Documents that share only frequent shingles, those of more than CELL documents,
     are linked only if these make up enough of both; ``frequent`` counts a document's.
     """
+    counts = shingle_counts(docs, size)
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
-                yield pa.record_batch({"doc_id": part.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                                       "shingles": pa.array(sets, pa.list_(pa.int64()))})
+                sets = shingle_sets(part.column("text"), size)
+                rarest, known, frequent = [], [], []
+                for s in sets:
+                    docs_of = counts[_counter(s)]
+                    first = np.lexsort((s, docs_of))[: len(s) - math.ceil(len(s) * percent / 100) + 1]
+                    first = first[docs_of[first] > 1]
+                    rarest.append(s[first].view(np.int64))
+                    known.append(docs_of[first])
+                    frequent.append(int((docs_of > CELL).sum()))
+                row = np.repeat(np.arange(len(sets)), [len(r) for r in rarest])
+                yield pa.record_batch({
+                    "shingle": pa.array(np.concatenate(rarest)), "docs": pa.array(np.concatenate(known)),
+                    "doc_id": part.column("doc_id").cast(pa.int64()).take(pa.array(row)),
+                    "n": pa.array(np.array([len(s) for s in sets])[row]), "frequent": pa.array(np.array(frequent)[row])})
 
-    held = docs.select("doc_id", "text").mapInArrow(sets_of, "doc_id long, n long, shingles array<bigint>") \
-        .select("doc_id", "n", F.explode("shingles").alias("shingle"))
-    shared = held.groupBy("shingle").agg(F.count("*").alias("docs")).where("docs > 1")
-    ordered = held.join(shared, "shingle").groupBy("doc_id", "n").agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("shared"))
-    first = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("shared"))
-    frequent = F.size(F.filter("shared", lambda s: s["docs"] > CELL))
-    rarest = F.slice("shared", F.lit(1), F.greatest(first, F.lit(0)).cast("int"))
-    return ordered.select("doc_id", "n", frequent.alias("frequent"), F.explode(rarest).alias("s")).select("s.shingle", "s.docs", "doc_id", "n", "frequent")
+    return docs.select("doc_id", "text").mapInArrow(run, "shingle long, docs long, doc_id long, n long, frequent long")
 
 
 def without_idle_shingles(rare: DataFrame, percent: int) -> DataFrame:
@@ -341,7 +384,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, size: int, percent: int)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     wanted = groups.groupBy("doc_id").agg(F.collect_set("group").alias("groups"))  # TREES entries at most
-    return (docs.select("doc_id", "text").join(wanted, "doc_id")
+    return (with_texts(docs, wanted)
             .mapInArrow(sets_of, "doc_id long, groups array<binary>, shingles binary")
             .select("doc_id", "shingles", F.explode("groups").alias("group"))
             .groupBy("group").applyInArrow(link, "a long, b long"))
@@ -378,7 +421,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     open_ = regions.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     regions.join(open_, "group", "left_semi").select("doc_id").distinct().write.parquet(f"{folder}/crowded")
     crowded = spark.read.parquet(f"{folder}/crowded")  # those whose region is not one component already
-    docs.join(crowded, "doc_id", "left_semi").write.parquet(f"{folder}/texts")
+    with_texts(docs, crowded).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     rare_shingles(texts, size, percent).write.parquet(f"{folder}/rare")
     rare = without_idle_shingles(spark.read.parquet(f"{folder}/rare"), percent)

@@ -226,3 +226,28 @@ def test_near_duplicates_in_a_crowd_are_linked(spark, monkeypatch):
         root = [a if r == b else r for r in root]
     assert len(linked) == 100
     assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 3, percent).collect()} == dict(enumerate(root))
+
+
+def test_rare_shingles_need_no_row_for_every_shingle(spark):
+    """Each document gives its rarest shingles alone; no join or shuffle takes the others."""
+    rng = random.Random(13)
+    template = sentence(rng, 98)
+    docs = spark.createDataFrame([(i, f"{template} {sentence(rng, 2)} {'same end' if i < 2 else ''}") for i in range(60)], "doc_id long, text string")
+    rare = near_duplicates.rare_shingles(docs, 3, 85)
+    plan = rare._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Exchange" not in plan
+    rows = rare.collect()
+    assert len(rows) < 60 * 17 and {r.n for r in rows} == {98, 100}
+    holders = {}
+    for r in rows:
+        holders.setdefault(r.shingle, set()).add(r.doc_id)
+    assert all(any({i, i + 1} <= h for h in holders.values()) for i in range(59))
+
+
+def test_wanted_texts_are_found_before_the_shuffle(spark):
+    docs = spark.createDataFrame([(i % 900, f"text {i}") for i in range(1000)] + [(None, "none")], "doc_id int, text string")
+    wanted = spark.createDataFrame([(5, "a"), (5, "b"), (899, "c"), (-4, "d")], "doc_id long, mark string")
+    got = near_duplicates.with_texts(docs, wanted)
+    assert sorted(map(tuple, got.collect())) == [(5, "text 5", "a"), (5, "text 5", "b"), (5, "text 905", "a"), (5, "text 905", "b"), (899, "text 899", "c")]
+    plan = near_duplicates.with_texts(docs, wanted.hint("merge"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit" in plan.lower()
