@@ -415,17 +415,17 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     is_region = F.octet_length("group") == PREFIX_BYTES
     confirmed_links(docs, groups.where(~is_region), size, percent).write.parquet(f"{folder}/links/search=1")
     found = components(spark.read.parquet(f"{folder}/links/search=1"))
-    named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", "signature", F.coalesce("component", "doc_id").alias("component"))
-    regions = groups.where(is_region).join(named.select("doc_id", "component"), "doc_id")
+    (distinct.join(found, F.col("doc_id") == F.col("node"), "left").select("doc_id", F.coalesce("component", "doc_id").alias("component"))
+     .write.parquet(f"{folder}/components"))
+    regions = groups.where(is_region).join(spark.read.parquet(f"{folder}/components"), "doc_id")
     open_ = regions.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    regions.join(open_, "group", "left_semi").select("doc_id").distinct().write.parquet(f"{folder}/crowded")
+    regions.join(open_, "group", "left_semi").select("doc_id", "component").distinct().write.parquet(f"{folder}/crowded")
     crowded = spark.read.parquet(f"{folder}/crowded")  # those whose region is not one component already
-    with_texts(docs, crowded).write.parquet(f"{folder}/texts")
+    with_texts(docs, crowded.select("doc_id")).write.parquet(f"{folder}/texts")
     texts = spark.read.parquet(f"{folder}/texts")
     rare_shingles(texts, size, percent).write.parquet(f"{folder}/rare")
     rare = without_idle_shingles(spark.read.parquet(f"{folder}/rare"), percent)
-    more = crowded_groups(rare, named.join(crowded, "doc_id", "left_semi"), percent / 100)
+    more = crowded_groups(rare, distinct.drop("digest").join(crowded, "doc_id"), percent / 100)
     confirmed_links(texts, more, size, percent).write.parquet(f"{folder}/links/search=2")
     found = components(spark.read.parquet(f"{folder}/links").select("a", "b"))
     named = distinct.join(found, F.col("doc_id") == F.col("node"), "left").select(

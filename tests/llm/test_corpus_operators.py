@@ -251,3 +251,17 @@ def test_wanted_texts_are_found_before_the_shuffle(spark):
     assert sorted(map(tuple, got.collect())) == [(5, "text 5", "a"), (5, "text 5", "b"), (5, "text 905", "a"), (5, "text 905", "b"), (899, "text 899", "c")]
     plan = near_duplicates.with_texts(docs, wanted.hint("merge"))._jdf.queryExecution().optimizedPlan().toString()
     assert "getbit" in plan.lower()
+
+
+def test_components_of_the_first_search_are_looked_up_once(spark, monkeypatch):
+    """The search in crowded regions reads the components found so far instead of joining them anew at each use."""
+    plans, groups = [], near_duplicates.crowded_groups
+
+    def planned(rare, sketched, at_least):
+        plans.append(sketched._jdf.queryExecution().optimizedPlan().toString())
+        return groups(rare, sketched, at_least)
+
+    monkeypatch.setattr(near_duplicates, "crowded_groups", planned)
+    docs = spark.createDataFrame([(i, f"one two three four five {i // 2}") for i in range(6)], "doc_id long, text string")
+    assert [r.component_id for r in near_duplicates.near_duplicates(docs, 3, 85).orderBy("doc_id").collect()] == [0, 0, 2, 2, 4, 4]
+    assert len(plans) == 1 and "node" not in plans[0] and "component" in plans[0]
