@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eligo.operators.keys import consecutive_keys
+from eligo.operators.keys import consecutive_keys, in_order, number_rows, repeated
 
 PASSED = "Passed"
 
@@ -154,15 +154,12 @@ def fact_rows(log: DataFrame, applicants: DataFrame, policies: DataFrame, rules:
 def number_facts(facts: DataFrame, start=1) -> DataFrame:
     """fact_id from ``start`` in ascending order of the other columns.
 
-    Identical fact rows are first counted, numbered as one weighted row and
-    then expanded, so a heavily repeated row cannot skew the range buckets.
+    Identical fact rows are first counted, put in order as one row and then
+    repeated in place, so a heavily repeated row cannot skew the range partitions.
     """
     cols = [c for c in FACT_COLUMNS if c != "fact_id"]
     counted = facts.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = consecutive_keys(counted, cols, "_first", start=start, weight="_n")
-    expanded = keyed.withColumn("fact_id", F.explode(
-        F.sequence(F.col("_first"), F.col("_first") + F.col("_n") - 1)))
-    return expanded.select(*FACT_COLUMNS)
+    return number_rows(repeated(in_order(counted, cols), "_n", "_copy").select(*cols), "fact_id", start).select(*FACT_COLUMNS)
 
 
 def resolved_counts(log: DataFrame, applicants: DataFrame, policies: DataFrame,

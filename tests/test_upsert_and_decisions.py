@@ -122,3 +122,13 @@ def test_consecutive_keys_equal_row_number_with_skew_and_ties(spark):
         "key", F.sum("n").over(Window.orderBy(F.col("v").asc_nulls_first())
                                .rowsBetween(Window.unboundedPreceding, 0)) - F.col("n") + 1)
     assert sorted(got.collect(), key=repr) == sorted(want.select("v", "n", "key").collect(), key=repr)
+
+
+def test_numbering_rows_shuffles_them_once(spark):
+    """Rows are numbered where the sort has put them; only the partitions' sizes travel again."""
+    rows = spark.range(3000).select((F.col("id") * 7 % 1000).alias("v")).repartition(5)
+    got = consecutive_keys(rows, ["v"], "key", start=4)
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1 and "Aggregate" in plan[plan.index("Window"):]
+    found = sorted((r.key, r.v) for r in got.collect())
+    assert found == [(i + 4, i // 3) for i in range(3000)]
